@@ -11,7 +11,7 @@ DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 def parse_day_month_year(s: Column) -> Column:
     """Parse ``d/M/yyyy`` text to a DATE; null unless the text is exactly that form of a real date."""
-    return F.when(s.rlike(DAY_MONTH_YEAR), F.try_to_date(s, F.lit("d/M/yyyy")))
+    return F.when(s.rlike(DAY_MONTH_YEAR), F.try_to_date(s, "d/M/yyyy"))
 
 
 def midnight_utc(d: Column) -> Column:

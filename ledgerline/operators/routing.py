@@ -56,3 +56,26 @@ def fan_out(df: DataFrame, rows: list[dict[str, Column]], keep_cols: list[str],
     return df.select(*keep_cols, F.posexplode(structs).alias(seq, "_row")).select(
         *keep_cols, F.col(seq).cast("int").alias(seq), "_row.*"
     )
+
+
+def peek(df: DataFrame, name: str, *metrics: Column):
+    """Pass rows through unchanged while collecting aggregate ``metrics`` as a side observation.
+
+    Returns ``(df, observation)``; the observation's ``get`` holds the metrics
+    once an action has run on the returned DataFrame.  The metrics are
+    aggregated per task and merged, adding no shuffle.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    return df.observe(obs, *metrics), obs
+
+
+def for_each(df: DataFrame, fn) -> None:
+    """Terminal action: call ``fn(row)`` once per row, inside the tasks that hold the rows."""
+
+    def run(rows):
+        for row in rows:
+            fn(row)
+
+    df.foreachPartition(run)

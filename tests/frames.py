@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -49,7 +51,15 @@ def _norm_value(v):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
+    if isinstance(v, np.datetime64):
+        return v.astype("datetime64[us]")
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return np.datetime64(v).astype("datetime64[us]")
+    if isinstance(v, datetime.date):
+        return np.datetime64(v, "D").astype("datetime64[us]")
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
