@@ -36,7 +36,7 @@ REJECT_REASONS = ("empty", "not_utf8", "malformed", "wrong_type")
 
 def _vtype(v: Column, path: str) -> Column:
     """JSON type of the value at ``path``: null when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def _absent(t: Column) -> Column:
