@@ -17,3 +17,23 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Serialise this package's Python functions by value when Spark ships them to executors.
+
+    Pandas UDFs and stateful functions defined here then run on executors that do
+    not have the package installed (``--py-files`` or an install still work and
+    are preferred for large clusters).
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_pickle_by_value()

@@ -17,14 +17,15 @@ TYPED_COLUMNS = ["partition", "offset", "timestamp", "key", "tombstone", *SPREAD
 QUARANTINE_COLUMNS = ["partition", "offset", "key", "reason", "raw"]
 
 
-def ingest_invoice_json(raw: DataFrame, lenient: bool = False) -> DataFrame:
+def ingest_invoice_json(raw: DataFrame, lenient: bool = False, dedup: bool = True) -> DataFrame:
     """Classify and parse raw JSON invoice records in one pass.
 
     Returns one row per distinct record with ``status`` ('accepted' or
     'rejected'), the typed invoice columns, and for rejected rows ``reason`` and
-    the untouched ``raw`` payload.
+    the untouched ``raw`` payload.  ``dedup=False`` leaves deduplication to the
+    caller (streams deduplicate with a bounded horizon).
     """
-    recs = distinct_records(raw)
+    recs = distinct_records(raw) if dedup else raw
     parsed = classify_and_parse(recs, "value", lenient=lenient)
     rejected = F.col("reason").isNotNull()
     return parsed.select(

@@ -11,6 +11,8 @@ tests) skip that shuffle.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,12 +72,16 @@ def read_topic_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a landed topic folder as a stream of new files.
+    """Read a landed topic as a stream of new Parquet files.
 
-    With Kafka available the same jobs take ``spark.readStream.format("kafka")``
-    instead; the columns are the same.
+    ``path`` is normally a folder that receives new files.  A single local file
+    is streamed by watching its folder for that file name.  With Kafka available
+    the same jobs take ``spark.readStream.format("kafka")`` instead; the columns
+    are the same.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
