@@ -14,8 +14,9 @@ NO_MATCH_DESCRIPTION = "Pas de valeurs correspondantes"
 TIER_LOWER_BOUNDS = (10000.0, 5000.0, 2000.0)
 
 
-def line_amount(value: Column = F.col("value")) -> Column:
+def line_amount(value: Column | None = None) -> Column:
     """numUnits × unitPrice of the order line as a double; null if either or the line is null."""
+    value = F.col("value") if value is None else value
     return value["orderLine"]["numUnits"].cast("double") * value["orderLine"]["unitPrice"]
 
 
@@ -33,8 +34,9 @@ def amount_tier(amount: Column) -> Column:
     return F.when(is_real_number(amount), tier).cast("int")
 
 
-def spread_invoice(value: Column = F.col("value")) -> list[Column]:
+def spread_invoice(value: Column | None = None) -> list[Column]:
     """The invoice as flat columns; order-line fields keep their own names, plus ``has_order_line``."""
+    value = F.col("value") if value is None else value
     cols = [value[name].alias(name) for name, _ in INVOICE_FIELDS]
     cols.append(F.when(value.isNotNull(), value["orderLine"].isNotNull()).otherwise(F.lit(False)).alias("has_order_line"))
     cols += [value["orderLine"][name].alias(name) for name, _ in ORDER_LINE_FIELDS]
