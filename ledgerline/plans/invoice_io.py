@@ -192,13 +192,18 @@ def roundtrip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [f.name for f in parsed.schema.fields]
     back = {n: F.col(n) for n in names}
     rejected = F.col("reason").isNotNull()
-    return parsed.select(
-        "partition",
-        "offset",
-        "key",
+    changed = F.when(rejected, F.array().cast("array<string>")).otherwise(changed_leaves(F.col("value"), back))
+    row = F.struct(
+        F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"),
+        F.col("key").alias("key"),
         rejected.alias("rejected"),
-        F.when(rejected, F.array().cast("array<string>")).otherwise(changed_leaves(F.col("value"), back)).alias("changed"),
-    ).filter(F.col("rejected") | (F.size("changed") > 0))
+        changed.alias("changed"),
+    )
+    # Selecting rows through an outer generator and filtering its output keeps Catalyst from
+    # pushing the predicate (and with it the whole JSON round trip) below the parse.
+    flagged = parsed.select(F.when(row["rejected"] | (F.size(row["changed"]) > 0), F.array(row)).alias("_out"))
+    return flagged.select(F.inline_outer("_out")).filter(F.col("rejected").isNotNull())
 
 
 def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A topic is landed as a Parquet dataset with the columns ``key``, ``value``,
 ``topic``, ``partition``, ``offset`` and ``timestamp``.  A record is identified
 by ``(topic, partition, offset)``; a replay can land the same record twice, and
 such copies are equal in every column.  ``distinct_records`` removes them with a
-shuffle on the record identity, which spreads evenly whatever the key skew.
+shuffle that includes the record identity, so it spreads evenly whatever the key
+skew.
 Jobs whose result is idempotent under copies (latest value per key, presence
 tests) skip that shuffle.
 """
@@ -30,14 +31,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def distinct_records(df: DataFrame, *extra_keys: str) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per record identity ``(topic, partition, offset)``.
 
-    ``extra_keys`` are columns that are functionally dependent on the record
-    (for example an offset bucket); adding them lets the deduplication reuse a
-    partitioning that a later operator needs anyway.
+    Copies of a record are equal in every column, so a plain ``distinct`` over
+    the projected columns keeps exactly one row per record.  It plans as a hash
+    aggregate (combined on the map side) whatever the column types, where a
+    ``dropDuplicates`` on the identity would need a sort-based ``first`` over
+    nested values.  Project to the needed columns first: they are all that is
+    shuffled.
     """
-    return df.dropDuplicates([*extra_keys, *RECORD_ID])
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return df.distinct()
 
 
 def replay(
