@@ -1,7 +1,7 @@
 """Hooks for user-supplied functions: scalar mappers, one-to-many functions and ordered folds.
 
-Scalar and one-to-many functions are vectorised pandas functions (Arrow batches),
-so Python runs once per batch, not per row.  Folds run per group in record
+Scalar and one-to-many functions receive Arrow batches, so Python runs once per
+batch, not per row, and null stays distinct from NaN (pandas would merge them).  Folds run per group in record
 order with ``applyInPandas``; built-in aggregates should be preferred whenever the
 fold is a sum, count, min/max or last value, because those combine on the map
 side while a Python fold sees each group whole.
@@ -12,28 +12,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scalar(fn: Callable[..., pd.Series], return_type: T.DataType | str) -> Callable[..., Column]:
-    """Wrap a pandas Series function as a vectorised column function (mapper, key selector or predicate)."""
-    return F.pandas_udf(fn, return_type)
+def scalar(fn: Callable[..., pa.Array], return_type: T.DataType | str) -> Callable[..., Column]:
+    """Wrap a ``pyarrow.Array`` function as a vectorised column function (mapper, key selector or predicate)."""
+    return F.arrow_udf(fn, return_type)
 
 
 def flat_map(
     df: DataFrame,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pa.RecordBatch], pa.Table | pa.RecordBatch],
     schema: T.StructType | str,
 ) -> DataFrame:
-    """Apply a one-to-many pandas function to each batch of rows; it may emit any number of rows per input row."""
+    """Apply a one-to-many function to each Arrow batch of rows; it may emit any number of rows per input row."""
 
     def run(batches):
-        for pdf in batches:
-            yield fn(pdf)
+        for batch in batches:
+            out = fn(batch)
+            yield from (out.to_batches() if isinstance(out, pa.Table) else [out])
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def ordered_fold(

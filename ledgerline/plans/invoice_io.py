@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,44 +89,61 @@ def foreach_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(count.value, float(total.value))], "records bigint, amount_sum double")
 
 
-@F.pandas_udf(T.DoubleType())
-def _amount_mapper(units: pd.Series, price: pd.Series) -> pd.Series:
-    return units.astype("float64") * price
+def _amount_mapper(units: pa.Array, price: pa.Array) -> pa.Array:
+    return pc.multiply(pc.cast(units, pa.float64()), price)
 
 
-@F.pandas_udf(T.StringType())
-def _upper_key_selector(key: pd.Series) -> pd.Series:
-    return key.str.upper()
+def _upper_key_selector(key: pa.Array) -> pa.Array:
+    # Python's str.upper applies the full Unicode mapping, like Spark's upper.
+    return pa.array([None if k is None else k.upper() for k in key.to_pylist()], pa.string())
 
 
-@F.pandas_udf(T.BooleanType())
-def _large_predicate(amount: pd.Series) -> pd.Series:
-    return (amount > 2000.0).fillna(False)
+def _large_predicate(amount: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.greater(amount, 2000.0), False)
 
 
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-supplied vectorised mapper, key selector and predicate applied to each record."""
     recs = invoice_records(spark, data_dir, "key", "value").filter(F.col("value").isNotNull())
+    mapper = udf.scalar(_amount_mapper, T.DoubleType())
+    selector = udf.scalar(_upper_key_selector, T.StringType())
+    predicate = udf.scalar(_large_predicate, T.BooleanType())
     mapped = recs.select(
         "partition",
         "offset",
         "key",
-        _amount_mapper(F.col("value.orderLine.numUnits"), F.col("value.orderLine.unitPrice")).alias("amount"),
-        _upper_key_selector(F.col("key")).alias("new_key"),
+        mapper(F.col("value.orderLine.numUnits"), F.col("value.orderLine.unitPrice")).alias("amount"),
+        selector(F.col("key")).alias("new_key"),
     )
-    return mapped.withColumn("keep", _large_predicate(F.col("amount")))
-
-
-def _keyed_fanout(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for p, o, k, units, price in zip(pdf["partition"], pdf["offset"], pdf["key"], pdf["numUnits"], pdf["unitPrice"]):
-        units = None if pd.isna(units) else float(units)
-        price = None if price is None or (isinstance(price, float) and pd.isna(price) and price is None) else price
-        amount = None if units is None or price is None else units * price
-        rows.append((p, o, 0, None if k is None else k.upper(), amount))
-        rows.append((p, o, 1, None if k is None else k[1:2], units))
-        rows.append((p, o, 2, None if k is None else k[1:], price))
-    return pd.DataFrame(rows, columns=["partition", "offset", "seq", "new_key", "value"])
+    return mapped.withColumn("keep", predicate(F.col("amount")))
+
+
+def _keyed_fanout(batch: pa.RecordBatch) -> pa.Table:
+    """Three re-keyed rows per invoice row: (upper key, amount), (second key character, units),
+    (key minus its first character, unit price)."""
+    keys = batch.column("key").to_pylist()
+    units = pc.cast(batch.column("numUnits"), pa.float64())
+    price = batch.column("unitPrice")
+    new_keys = [
+        [None if k is None else k.upper() for k in keys],
+        [None if k is None else k[1:2] for k in keys],
+        [None if k is None else k[1:] for k in keys],
+    ]
+    values = [pc.multiply(units, price), units, price]
+    n = batch.num_rows
+    parts = [
+        pa.table(
+            {
+                "partition": batch.column("partition"),
+                "offset": batch.column("offset"),
+                "seq": pa.array([seq] * n, pa.int32()),
+                "new_key": pa.array(new_keys[seq], pa.string()),
+                "value": values[seq],
+            }
+        )
+        for seq in range(3)
+    ]
+    return pa.concat_tables(parts)
 
 
 def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:

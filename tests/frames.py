@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -64,6 +65,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
@@ -81,18 +84,16 @@ def normalise(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df) -> list[tuple]:
-    pdf = df.toPandas()
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype("object").where(pdf[c].notna(), None)
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return normalise(pdf)
+    """Collected rows, with null and NaN kept distinct."""
+    return sorted((tuple(_norm_value(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    pdf = con.execute(sql).df()
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return normalise(pdf)
+    return sorted((tuple(_norm_value(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), repr(x)) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
