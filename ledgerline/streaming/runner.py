@@ -13,8 +13,8 @@ from ledgerline.session import new_location
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
-# How long a record identity is remembered for deduplicating replays in a stream.
-DEFAULT_DEDUP_HORIZON = "24 hours"
+# Record identities are remembered for ever by default (exact); a horizon bounds the state instead.
+DEFAULT_DEDUP_HORIZON: str | None = None
 
 
 @dataclass
@@ -72,7 +72,16 @@ def latest_updates(spark: SparkSession, path: str, key_cols: list[str]) -> DataF
     )
 
 
-def dedup_records(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON, time_col: str = "timestamp") -> DataFrame:
-    """Drop replayed copies of a record (same topic, partition, offset) arriving within ``horizon``
-    of each other; the state for a record identity expires after that."""
+def dedup_records(stream: DataFrame, horizon: str | None = DEFAULT_DEDUP_HORIZON, time_col: str = "timestamp") -> DataFrame:
+    """Drop replayed copies of a record (same topic, partition, offset).
+
+    Without ``horizon`` every record identity stays in the state store (RocksDB,
+    tens of bytes per record), so the result is exact however late a copy or a
+    record arrives.  With a ``horizon`` such as ``"24 hours"`` the state is
+    bounded by an event-time watermark on ``time_col``; records older than the
+    watermark are then dropped, so use it only when copies and records arrive
+    within the horizon of the stream's time.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(["topic", "partition", "offset"])
     return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
