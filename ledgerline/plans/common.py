@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import midnight_utc, parse_day_month_year
@@ -14,11 +14,36 @@ def invoice_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_log")
 
 
-def invoice_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Distinct invoice records projected to ``cols`` plus the record identity."""
+def pruned_value(fields: list[str]) -> Column:
+    """The invoice ``value`` struct cut down to ``fields`` (``name`` or ``orderLine.name``).
+
+    Null-ness of ``value`` and of ``orderLine`` is kept, so code written against
+    the full struct reads the pruned one unchanged.  Only the listed leaves are
+    read from Parquet and shuffled.
+    """
+    value = F.col("value")
+    top = [f for f in fields if "." not in f and f != "orderLine"]
+    line = [f.split(".", 1)[1] for f in fields if f.startswith("orderLine.")]
+    parts = [value[f].alias(f) for f in top]
+    if line or "orderLine" in fields:
+        ol = value["orderLine"]
+        inner = [ol[f].alias(f) for f in line] or [F.lit(True).alias("present")]
+        parts.append(F.when(ol.isNotNull(), F.struct(*inner)).alias("orderLine"))
+    if not parts:
+        parts = [F.lit(True).alias("present")]
+    return F.when(value.isNotNull(), F.struct(*parts))
+
+
+def invoice_records(spark: SparkSession, data_dir: str, *cols: str, fields: list[str] | None = None) -> DataFrame:
+    """Distinct invoice records projected to ``cols`` plus the record identity.
+
+    With ``fields``, a selected ``value`` keeps only those invoice fields, so the
+    scan reads and the deduplication shuffles only what the job uses.
+    """
     df = invoice_log(spark, data_dir)
     keep = list(dict.fromkeys(["topic", "partition", "offset", *cols]))
-    return distinct_records(df.select(*keep))
+    exprs = [pruned_value(fields).alias("value") if (c == "value" and fields is not None) else F.col(c) for c in keep]
+    return distinct_records(df.select(*exprs))
 
 
 def with_bill_time(df: DataFrame) -> DataFrame:

@@ -20,13 +20,16 @@ from ledgerline.plans.common import invoice_records, with_bill_time, write_bill_
 GLOBAL_KEY = "1"
 
 
-def _live(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return invoice_records(spark, data_dir, "value", *cols).filter(F.col("value").isNotNull())
+AMOUNT_FIELDS = ["orderLine.numUnits", "orderLine.unitPrice"]
+
+
+def _live(spark: SparkSession, data_dir: str, *cols: str, fields: list[str]) -> DataFrame:
+    return invoice_records(spark, data_dir, "value", *cols, fields=fields).filter(F.col("value").isNotNull())
 
 
 def upper_key_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line amounts grouped by upper-cased invoice key: record count and amount sum per key."""
-    recs = _live(spark, data_dir, "key").withColumn("amount", line_amount())
+    recs = _live(spark, data_dir, "key", fields=AMOUNT_FIELDS).withColumn("amount", line_amount())
     used = recs.filter(F.col("key").isNotNull() & F.col("amount").isNotNull())
     return used.groupBy(F.upper("key").alias("key")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount_sum")
@@ -35,7 +38,7 @@ def upper_key_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amount_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per distinct line amount (NaNs form one group, as do 0.0 and -0.0)."""
-    recs = _live(spark, data_dir).withColumn("amount", line_amount()).filter(F.col("amount").isNotNull())
+    recs = _live(spark, data_dir, fields=AMOUNT_FIELDS).withColumn("amount", line_amount()).filter(F.col("amount").isNotNull())
     return recs.groupBy("amount").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -45,13 +48,13 @@ def _global(df: DataFrame, *aggs) -> DataFrame:
 
 def global_revenue_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of every record's total under key '1' (no row when nothing counts)."""
-    return _global(_live(spark, data_dir), F.sum(zero_if_null(F.col("value.total"))).alias("revenue"))
+    return _global(_live(spark, data_dir, fields=["total"]), F.sum(zero_if_null(F.col("value.total"))).alias("revenue"))
 
 
 def global_revenue_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same global revenue written as a fold from an explicit zero."""
     return _global(
-        _live(spark, data_dir), (F.lit(0.0) + F.sum(zero_if_null(F.col("value.total")))).alias("revenue")
+        _live(spark, data_dir, fields=["total"]), (F.lit(0.0) + F.sum(zero_if_null(F.col("value.total")))).alias("revenue")
     )
 
 
@@ -62,16 +65,16 @@ def _per_unit(units, revenue):
 def revenue_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global units, revenue and revenue per unit (null when units sum to 0)."""
     out = _global(
-        _live(spark, data_dir),
+        _live(spark, data_dir, fields=["quantite", "total"]),
         F.sum(zero_if_null(F.col("value.quantite")).cast("long")).alias("units"),
         F.sum(zero_if_null(F.col("value.total"))).alias("revenue"),
     )
     return out.withColumn("per_unit", _per_unit(F.col("units"), F.col("revenue")))
 
 
-def _billed(spark: SparkSession, data_dir: str, job: str, *cols: str) -> DataFrame:
+def _billed(spark: SparkSession, data_dir: str, job: str, *cols: str, fields: list[str]) -> DataFrame:
     """Non-tombstone records with a valid billing time; invalid ones are written to a quarantine first."""
-    recs = invoice_records(spark, data_dir, "key", "value", *cols)
+    recs = invoice_records(spark, data_dir, "key", "value", *cols, fields=["orderLine.billDate", *fields])
     write_bill_date_quarantine(spark, recs, job)
     return with_bill_time(recs.filter(F.col("value").isNotNull())).filter(F.col("event_time").isNotNull())
 
@@ -89,18 +92,18 @@ def _revenue_windows(df: DataFrame, ts: str, size: str, slide: str | None = None
 
 def tumbling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second tumbling window of billing time."""
-    return _revenue_windows(_billed(spark, data_dir, "tumbling_revenue"), "event_time", "15 seconds")
+    return _revenue_windows(_billed(spark, data_dir, "tumbling_revenue", fields=["total"]), "event_time", "15 seconds")
 
 
 def hopping_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second window advancing every 3 seconds, on billing time."""
-    return _revenue_windows(_billed(spark, data_dir, "hopping_revenue"), "event_time", "15 seconds", "3 seconds")
+    return _revenue_windows(_billed(spark, data_dir, "hopping_revenue", fields=["total"]), "event_time", "15 seconds", "3 seconds")
 
 
 def tumbling_unit_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and revenue per unit per 10-second tumbling window of billing time."""
     out = windowed(
-        _billed(spark, data_dir, "tumbling_unit_average"),
+        _billed(spark, data_dir, "tumbling_unit_average", fields=["quantite", "total"]),
         "event_time",
         "10 seconds",
         [
@@ -114,7 +117,7 @@ def tumbling_unit_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_time_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second tumbling window of the record timestamp."""
-    return _revenue_windows(_live(spark, data_dir, "timestamp"), "timestamp", "15 seconds")
+    return _revenue_windows(_live(spark, data_dir, "timestamp", fields=["total"]), "timestamp", "15 seconds")
 
 
 SESSION_GAP_SECONDS = 15
@@ -122,13 +125,13 @@ SESSION_GAP_SECONDS = 15
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per invoice key per activity session (15-second gap) on billing time."""
-    recs = _billed(spark, data_dir, "session_count").filter(F.col("key").isNotNull())
+    recs = _billed(spark, data_dir, "session_count", fields=[]).filter(F.col("key").isNotNull())
     return sessions(recs, "event_time", SESSION_GAP_SECONDS).select("key", "session_start", "session_end", "records")
 
 
 def record_time_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per key per activity session (15-second gap) on the record timestamp."""
-    recs = _live(spark, data_dir, "key", "timestamp").filter(F.col("key").isNotNull())
+    recs = _live(spark, data_dir, "key", "timestamp", fields=[]).filter(F.col("key").isNotNull())
     return sessions(recs, "timestamp", SESSION_GAP_SECONDS).select("key", "session_start", "session_end", "records")
 
 
@@ -139,7 +142,7 @@ LATE_GRACE_SECONDS = 3
 def late_data_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second billing-time window, dropping records that arrive after the
     window's end plus a 3-second grace, judged by each topic partition's stream time."""
-    used = _billed(spark, data_dir, "late_data_grace").select("topic", "partition", "offset", "event_time", "value")
+    used = _billed(spark, data_dir, "late_data_grace", fields=["total"]).select("topic", "partition", "offset", "event_time", "value")
     flagged = late_flags(with_stream_time(used, "event_time"), "event_time", LATE_WINDOW_SECONDS, LATE_GRACE_SECONDS)
     accepted = ~F.col("late")
     return flagged.groupBy(F.lit(GLOBAL_KEY).alias("key"), "window_start", "window_end").agg(
@@ -151,7 +154,7 @@ def late_data_grace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and record count per billing day and product."""
-    recs = _billed(spark, data_dir, "daily_revenue_by_product").filter(F.col("value.orderLine.productId").isNotNull())
+    recs = _billed(spark, data_dir, "daily_revenue_by_product", fields=["quantite", "total", "orderLine.productId"]).filter(F.col("value.orderLine.productId").isNotNull())
     return recs.groupBy("bill_day", F.col("value.orderLine.productId").alias("productId")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(zero_if_null(F.col("value.quantite")).cast("long")).alias("units"),
@@ -161,7 +164,7 @@ def daily_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and line amounts per billing day and amount tier."""
-    recs = _billed(spark, data_dir, "tier_revenue_by_day").withColumn("amount", line_amount())
+    recs = _billed(spark, data_dir, "tier_revenue_by_day", fields=AMOUNT_FIELDS).withColumn("amount", line_amount())
     recs = recs.filter(is_real_number(F.col("amount")))
     return recs.groupBy("bill_day", amount_tier(F.col("amount")).alias("branch")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount_sum")
@@ -170,7 +173,7 @@ def tier_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_global_revenue(spark: SparkSession, data_dir: str, bucket_width: int | None = None) -> DataFrame:
     """The running global revenue after each record, in (offset, partition) order."""
-    recs = _live(spark, data_dir).select("partition", "offset", zero_if_null(F.col("value.total")).alias("_t"))
+    recs = _live(spark, data_dir, fields=["total"]).select("partition", "offset", zero_if_null(F.col("value.total")).alias("_t"))
     kw = {"bucket_width": bucket_width} if bucket_width else {}
     return running_aggregate(recs, "_t", out="running_revenue", **kw).select("partition", "offset", "running_revenue")
 
@@ -181,7 +184,9 @@ def udaf_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     The fold is associative (sums and a last-value), so it runs as combinable
     built-in aggregates instead of a per-group Python fold.
     """
-    recs = _live(spark, data_dir).filter(F.col("value.orderLine.productId").isNotNull())
+    recs = _live(spark, data_dir, fields=["quantite", "total", "factureId", "orderLine.productId"]).filter(
+        F.col("value.orderLine.productId").isNotNull()
+    )
     order = F.struct("offset", "partition")
     return recs.groupBy(F.col("value.orderLine.productId").alias("productId")).agg(
         F.sum(zero_if_null(F.col("value.quantite")).cast("long")).alias("units"),

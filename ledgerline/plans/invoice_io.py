@@ -12,6 +12,7 @@ from ledgerline.functions.binary import encode_float64, encode_int32
 from ledgerline.functions.invoice import NO_MATCH_DESCRIPTION, is_real_number, line_amount
 from ledgerline.operators import udf
 from ledgerline.operators.json_codec import (
+    REQUIRED_LINE,
     changed_leaves,
     classify_and_parse,
     to_json_payload,
@@ -23,10 +24,12 @@ from ledgerline.plans.common import invoice_records, with_bill_time, write_bill_
 from ledgerline.session import new_location
 from ledgerline.sources.topics import read_table
 
+AMOUNT_FIELDS = ["orderLine.numUnits", "orderLine.unitPrice"]
+
 
 def event_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-tombstone record with its billing time; invalid billing dates are flagged and quarantined."""
-    recs = invoice_records(spark, data_dir, "key", "value")
+    recs = invoice_records(spark, data_dir, "key", "value", fields=["orderLine.billDate"])
     write_bill_date_quarantine(spark, recs, "event_time_stamp")
     return with_bill_time(recs.filter(F.col("value").isNotNull())).select(
         "partition", "offset", "key", "bill_text", "event_time", F.col("event_time").isNotNull().alias("valid")
@@ -43,7 +46,7 @@ def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_description_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's product ID replaced by its catalog description, or the fallback text."""
     recs = (
-        invoice_records(spark, data_dir, "key", "value")
+        invoice_records(spark, data_dir, "key", "value", fields=["orderLine.productId"])
         .filter(F.col("value").isNotNull())
         .select("partition", "offset", "key", F.col("value.orderLine.productId").alias("productId"))
     )
@@ -76,7 +79,7 @@ def peek_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreach_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a side effect once per invoice record: accumulate record and amount totals in the tasks."""
-    recs = invoice_records(spark, data_dir, "value").select(line_amount().alias("amount"))
+    recs = invoice_records(spark, data_dir, "value", fields=AMOUNT_FIELDS).select(line_amount().alias("amount"))
     count = spark.sparkContext.accumulator(0)
     total = spark.sparkContext.accumulator(0.0)
 
@@ -104,7 +107,7 @@ def _large_predicate(amount: pa.Array) -> pa.Array:
 
 def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-supplied vectorised mapper, key selector and predicate applied to each record."""
-    recs = invoice_records(spark, data_dir, "key", "value").filter(F.col("value").isNotNull())
+    recs = invoice_records(spark, data_dir, "key", "value", fields=AMOUNT_FIELDS).filter(F.col("value").isNotNull())
     mapper = udf.scalar(_amount_mapper, T.DoubleType())
     selector = udf.scalar(_upper_key_selector, T.StringType())
     predicate = udf.scalar(_large_predicate, T.BooleanType())
@@ -149,7 +152,7 @@ def _keyed_fanout(batch: pa.RecordBatch) -> pa.Table:
 def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user-supplied one-to-many function: three re-keyed records per invoice."""
     recs = (
-        invoice_records(spark, data_dir, "key", "value")
+        invoice_records(spark, data_dir, "key", "value", fields=AMOUNT_FIELDS)
         .filter(F.col("value").isNotNull())
         .select("partition", "offset", "key", "value.orderLine.numUnits", "value.orderLine.unitPrice")
     )
@@ -159,7 +162,7 @@ def udtf_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's quantity as a 4-byte big-endian integer topic keyed like the input."""
     path = new_location(spark, "quantity_topic_export")
-    recs = invoice_records(spark, data_dir, "key", "value")
+    recs = invoice_records(spark, data_dir, "key", "value", fields=["quantite"])
     recs.select(
         F.encode("key", "UTF-8").alias("key"),
         encode_int32(F.col("value.quantite")).alias("value"),
@@ -173,7 +176,7 @@ def quantity_topic_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def upper_key_amount_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line amounts under upper-cased keys, written as a double-valued topic and read back from it."""
     path = new_location(spark, "upper_key_amount_write")
-    recs = invoice_records(spark, data_dir, "key", "value").filter(
+    recs = invoice_records(spark, data_dir, "key", "value", fields=AMOUNT_FIELDS).filter(
         F.col("value").isNotNull() & F.col("key").isNotNull()
     )
     recs.select(
@@ -226,7 +229,8 @@ def roundtrip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per required invoice field, non-tombstone records holding null there, before any defaults."""
-    recs = invoice_records(spark, data_dir, "value").filter(F.col("value").isNotNull())
+    fields = ["quantite", "total", "orderLine", *[f"orderLine.{n}" for n in REQUIRED_LINE]]
+    recs = invoice_records(spark, data_dir, "value", fields=fields).filter(F.col("value").isNotNull())
     return typed_null_violations(recs)
 
 

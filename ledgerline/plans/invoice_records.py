@@ -16,10 +16,11 @@ from ledgerline.plans.common import invoice_records
 from ledgerline.session import new_location
 
 LARGE_LINE_THRESHOLD = 2000.0
+AMOUNT_FIELDS = ["orderLine.numUnits", "orderLine.unitPrice"]
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoice_records(spark, data_dir, "key", "value").select(
+    return invoice_records(spark, data_dir, "key", "value", fields=AMOUNT_FIELDS).select(
         "partition", "offset", "key", "value", line_amount().alias("amount")
     )
 
@@ -48,7 +49,7 @@ def small_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product name of each invoice split on U+0020 into one array per record."""
     return (
-        invoice_records(spark, data_dir, "key", "value")
+        invoice_records(spark, data_dir, "key", "value", fields=["productName"])
         .filter(F.col("value").isNotNull())
         .select("partition", "offset", "key", split_dropping_trailing(F.col("value.productName"), " ").alias("tokens"))
     )
