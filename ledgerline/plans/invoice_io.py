@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.binary import encode_float64, encode_int32
+from ledgerline.functions.dates import DAY_MONTH_YEAR
 from ledgerline.functions.invoice import NO_MATCH_DESCRIPTION, is_real_number, line_amount
 from ledgerline.operators import udf
 from ledgerline.operators.json_codec import (
@@ -36,6 +37,18 @@ def event_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def invalid_bill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-tombstone records whose billing date cannot be used, with why: 'missing' (no order line or
+    no billDate), 'bad_format' (not d/M/yyyy with a four-digit year) or 'not_a_date' (31/02, 00/01, ...)."""
+    recs = invoice_records(spark, data_dir, "key", "value", fields=["orderLine.billDate"]).filter(F.col("value").isNotNull())
+    stamped = with_bill_time(recs).filter(F.col("bill_day").isNull())
+    text = F.col("bill_text")
+    reason = (
+        F.when(text.isNull(), "missing").when(~text.rlike(DAY_MONTH_YEAR), "bad_format").otherwise("not_a_date")
+    )
+    return stamped.select("partition", "offset", "key", "bill_text", reason.alias("reason"))
+
+
 def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record stamped with the wall-clock time of processing (one instant per query run)."""
     return invoice_records(spark, data_dir, "key", "timestamp").select(
@@ -249,6 +262,17 @@ p AS (SELECT *, CASE WHEN regexp_full_match(bill_text, '[0-9]{1,2}/[0-9]{1,2}/[0
 SELECT "partition", "offset", key, bill_text, CAST(t AS TIMESTAMPTZ) AS event_time, t IS NOT NULL AS valid FROM p
 """
 
+INVALID_BILL_DATES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM invoice_log WHERE value IS NOT NULL),
+b AS (SELECT "partition", "offset", key, value.orderLine.billDate AS bill_text FROM r)
+SELECT "partition", "offset", key, bill_text,
+       CASE WHEN bill_text IS NULL THEN 'missing'
+            WHEN NOT regexp_full_match(bill_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN 'bad_format'
+            ELSE 'not_a_date' END AS reason
+FROM b WHERE bill_text IS NULL OR NOT regexp_full_match(bill_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+   OR try_strptime(bill_text, '%d/%m/%Y') IS NULL
+"""
+
 CONTRACT_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM invoice_log WHERE value IS NOT NULL)
 SELECT 'quantite' AS field, count(*) FILTER (WHERE value.quantite IS NULL) AS violations, count(*) AS checked FROM r

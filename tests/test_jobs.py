@@ -25,6 +25,7 @@ WITH_SQL = [
     (R.invoice_fanout_values, R.FANOUT_VALUES_SQL),
     (IO.product_description_lookup, IO.PRODUCT_LOOKUP_SQL),
     (IO.event_time_stamp, IO.EVENT_TIME_SQL),
+    (IO.invalid_bill_dates, IO.INVALID_BILL_DATES_SQL),
     (IO.contract_check, IO.CONTRACT_CHECK_SQL),
     (IO.quantity_topic_export, IO.QUANTITY_EXPORT_SQL),
     (IO.peek_metrics, IO.PEEK_METRICS_SQL),
