@@ -112,7 +112,7 @@ def amount_tier_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(tiers[3], tiers[0], tiers[1])
 
 
-# Reference SQL (DuckDB) over the landed tables, used by the tests.
+# DuckDB SQL stating the expected results over the landed tables, used by the tests.
 LINE_AMOUNTS_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM invoice_log)
 SELECT "partition", "offset", key,

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB) and against plain-Python brute force, on the
+"""Jobs against DuckDB SQL stating their results and against plain-Python brute force, on the
 tables with odd rows (nulls, copies, repeated keys) and the smallest scale."""
 
 import math
@@ -78,7 +78,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_expected_sql(spark, tables, job, sql):
     path, con = tables
     assert_same_rows(spark_rows(job(spark, path)), duck_rows(con, sql))
 

@@ -1,4 +1,4 @@
-"""JSON ingest against a plain-Python reference classifier, plus hand-written payloads."""
+"""JSON ingest against a plain-Python classifier, plus hand-written payloads."""
 
 import json
 import math
@@ -53,7 +53,7 @@ def _value(obj, name, kind, lenient):
     raise Rejected("wrong_type")
 
 
-def reference(raw, lenient=False):
+def classify_in_python(raw, lenient=False):
     """(tombstone, reason, values) for one payload."""
     if raw is None or raw == b"null":
         return True, None, None
@@ -90,7 +90,7 @@ def _eq(a, b):
 
 @pytest.mark.parametrize("lenient", [False, True])
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_ingest_matches_reference(spark, lenient, scale):
+def test_ingest_matches_python_classifier(spark, lenient, scale):
     path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "invoice_json.parquet")
     if not os.path.exists(path):
         pytest.skip(f"no {scale} tables")
@@ -99,7 +99,7 @@ def test_ingest_matches_reference(spark, lenient, scale):
     src = {(r.partition, r.offset): r for r in raw.collect()}
     assert set(got) == set(src)
     for pos, s in src.items():
-        tomb, reason, vals = reference(None if s.value is None else bytes(s.value), lenient)
+        tomb, reason, vals = classify_in_python(None if s.value is None else bytes(s.value), lenient)
         g = got[pos]
         assert g.tombstone == tomb, pos
         assert g.reason == reason, (pos, bytes(s.value)[:120])
