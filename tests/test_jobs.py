@@ -265,3 +265,11 @@ def test_quarantine_and_ingest_partition_the_raw_topic(spark, tables):
     rejected = {(r.partition, r.offset) for r in RT.json_quarantine(spark, path).collect()}
     raw = {(p, o) for (_, p, o) in _records(spark, path, "invoice_json")}
     assert typed.isdisjoint(rejected) and typed | rejected == raw
+
+
+def test_replay_bounds_are_per_partition(spark, tables):
+    path, _ = tables
+    src = _records(spark, path, "invoice_json")
+    got = {(r.partition, r.offset) for r in RT.invoice_replay(spark, path, starting_offsets={0: 10}, ending_offsets={1: 20}).collect()}
+    expected = {(p, o) for (_, p, o) in src if not (p == 0 and o < 10) and not (p == 1 and o >= 20)}
+    assert got == expected
