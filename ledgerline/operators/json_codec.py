@@ -93,8 +93,10 @@ def _number_default(x: Column, dtype: T.DataType) -> Column:
 def _single_object(v: Column, text: Column) -> Column:
     """The text is exactly one JSON object: it parses as an object, ends with its closing brace, and
     wrapped in brackets it is an array of one element (catching trailing values)."""
+    # A parsed JSON value whose text starts with '{' is an object; no schema needs building.
     return (
-        F.schema_of_variant(v).startswith("OBJECT")
+        v.isNotNull()
+        & text.rlike(r"\A\s*\{")
         & text.rlike(r"\}\s*\z")
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     )
