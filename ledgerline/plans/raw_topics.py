@@ -16,6 +16,14 @@ from ledgerline.sources.topics import distinct_records, read_table, replay
 TYPED_COLUMNS = ["partition", "offset", "timestamp", "key", "tombstone", *SPREAD_INVOICE_COLUMNS]
 QUARANTINE_COLUMNS = ["partition", "offset", "key", "reason", "raw"]
 
+# Schemas of the two landed folders, so an empty folder (no rejects, say) still reads as a table.
+_TYPED_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, tombstone boolean, factureId string, "
+    "productName string, quantite int, total double, has_order_line boolean, orderLineId string, productId string, "
+    "billDate string, shipdate string, unitPrice double, totalPrice double, numUnits int, key string, reason string, raw binary"
+)
+_QUARANTINE_SCHEMA = _TYPED_SCHEMA
+
 
 def ingest_invoice_json(raw: DataFrame, lenient: bool = False, dedup: bool = True) -> DataFrame:
     """Classify and parse raw JSON invoice records in one pass.
@@ -39,18 +47,23 @@ def ingest_invoice_json(raw: DataFrame, lenient: bool = False, dedup: bool = Tru
 
 
 def land_invoice_json(spark: SparkSession, raw: DataFrame, job: str, lenient: bool = False) -> str:
-    """Write typed records and the quarantine in a single pass, as two partitions of one table."""
+    """Write typed records and the quarantine in a single pass over the input.
+
+    The output is split by ``status`` into two folders, ``status=accepted`` (the
+    typed table) and ``status=rejected`` (the quarantine), each readable as a
+    table of its own.
+    """
     path = new_location(spark, job)
     ingest_invoice_json(raw, lenient).write.partitionBy("status").parquet(path)
     return path
 
 
 def _typed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("status") == "accepted").select(*TYPED_COLUMNS)
+    return spark.read.schema(_TYPED_SCHEMA).parquet(f"{path}/status=accepted").select(*TYPED_COLUMNS)
 
 
 def _quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{path}/status=rejected").select(*QUARANTINE_COLUMNS)
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,3 +273,24 @@ def test_replay_bounds_are_per_partition(spark, tables):
     got = {(r.partition, r.offset) for r in RT.invoice_replay(spark, path, starting_offsets={0: 10}, ending_offsets={1: 20}).collect()}
     expected = {(p, o) for (_, p, o) in src if not (p == 0 and o < 10) and not (p == 1 and o >= 20)}
     assert got == expected
+
+
+def test_signed_rows_sum_to_current_product_revenue(spark, tables):
+    path, _ = tables
+    from pyspark.sql import functions as F
+
+    signed = T.table_regroup(spark, path).groupBy(F.col("grp").alias("productId")).agg(
+        F.sum(F.col("sign") * F.col("total")).alias("revenue"), F.sum("sign").alias("invoices")
+    )
+    want = T.revenue_by_product_retracting(spark, path).select("productId", "revenue", "invoices")
+    assert_same_rows(spark_rows(signed.select("productId", "revenue", F.col("invoices").cast("long"))), spark_rows(want))
+
+
+def test_hopping_revenue_is_five_times_tumbling(spark, tables):
+    path, _ = tables
+    from pyspark.sql import functions as F
+
+    hop = A.hopping_revenue(spark, path).agg(F.sum("revenue"), F.sum("records")).first()
+    tum = A.tumbling_revenue(spark, path).agg(F.sum("revenue"), F.sum("records")).first()
+    assert hop[1] == 5 * tum[1]
+    assert math.isclose(hop[0], 5 * tum[0], rel_tol=1e-9) or (math.isnan(hop[0]) and math.isnan(tum[0]))
