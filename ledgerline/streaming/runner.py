@@ -30,17 +30,17 @@ class StreamLocations:
         return cls(checkpoint=f"{root}/checkpoint", sink=f"{root}/sink")
 
 
-_CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (spills to local disk) with changelog checkpointing, so a
-    commit uploads only the changed keys; settings the session already chose are kept."""
+    """Keep streaming state in RocksDB (spills to local disk; a commit uploads only new files),
+    unless the session already chose a state store provider.
+
+    Changelog checkpointing is left to the session: it lowers commit latency for
+    frequent small batches but measured slower for the large catch-up batches of
+    ``availableNow`` runs.
+    """
     current = spark.conf.get(_PROVIDER_CONF, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
-    if spark.conf.get(_CHANGELOG_CONF, None) in (None, ""):
-        spark.conf.set(_CHANGELOG_CONF, "true")
 
 
 def run_available(writer, checkpoint: str) -> None:
