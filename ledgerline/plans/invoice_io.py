@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.binary import encode_float64, encode_int32
 from ledgerline.functions.dates import DAY_MONTH_YEAR
-from ledgerline.functions.invoice import NO_MATCH_DESCRIPTION, is_real_number, line_amount
+from ledgerline.functions.invoice import NO_MATCH_DESCRIPTION, line_amount
 from ledgerline.operators import udf
 from ledgerline.operators.json_codec import (
     REQUIRED_LINE,
