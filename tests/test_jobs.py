@@ -46,6 +46,7 @@ WITH_SQL = [
     (A.running_global_revenue, A.RUNNING_REVENUE_SQL),
     (A.udaf_fold, A.PRODUCT_FOLD_SQL),
     (T.latest_invoice_table, T.LATEST_INVOICE_SQL),
+    (T.invoice_changelog_compact, T.INVOICE_COMPACT_SQL),
     (T.latest_invoice_total, T.LATEST_TOTAL_SQL),
     (T.revenue_by_product_retracting, T.PRODUCT_RETRACTING_SQL),
     (T.table_regroup, T.REGROUP_SQL),
@@ -295,3 +296,22 @@ def test_hopping_revenue_is_five_times_tumbling(spark, tables):
     tum = A.tumbling_revenue(spark, path).agg(F.sum("revenue"), F.sum("records")).first()
     assert hop[1] == 5 * tum[1]
     assert math.isclose(hop[0], 5 * tum[0], rel_tol=1e-9) or (math.isnan(hop[0]) and math.isnan(tum[0]))
+
+
+def test_upper_key_amount_topic_brute_force(spark, tables):
+    path, _ = tables
+    got = {(r.src_partition, r.src_offset): (r.key, None if r.value is None else bytes(r.value)) for r in IO.upper_key_amount_write(spark, path).collect()}
+    expected = {}
+    for (_, p, o), r in _invoices(spark, path).items():
+        if r.value is None or r.key is None:
+            continue
+        a = _py_amount(r.value)
+        expected[(p, o)] = (r.key.upper(), None if a is None else struct.pack(">d", a))
+    assert got.keys() == expected.keys()
+    for k, (key, val) in expected.items():
+        gk, gv = got[k]
+        assert gk == key
+        if val is not None and math.isnan(struct.unpack(">d", val)[0]):
+            assert math.isnan(struct.unpack(">d", gv)[0])
+        else:
+            assert gv == val

@@ -173,3 +173,36 @@ def test_field_presence_counts(spark):
     got = {r.field: (r.violations, r.checked) for r in field_presence_violations(df).collect()}
     assert got["quantite"] == (2, 2) and got["total"] == (1, 2) and got["orderLine"] == (0, 2)
     assert got["orderLine.billDate"] == (1, 1) and got["orderLine.numUnits"] == (1, 1)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_presence_counts_match_python(spark, scale):
+    from ledgerline.sources.topics import distinct_records
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "invoice_json.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {scale} tables")
+    raw = spark.read.parquet(path)
+    got = {r.field: (r.violations, r.checked) for r in field_presence_violations(distinct_records(raw)).collect()}
+    seen = {}
+    for r in raw.collect():
+        seen[(r.topic, r.partition, r.offset)] = r.value
+    counts = {f: [0, 0] for f in ["quantite", "total", "orderLine", "orderLine.billDate", "orderLine.unitPrice", "orderLine.totalPrice", "orderLine.numUnits"]}
+    for value in seen.values():
+        if value is None or bytes(value) == b"null":
+            continue
+        try:
+            obj = json.loads(bytes(value).decode("utf-8"), parse_constant=_reject_constant)
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for f in ("quantite", "total", "orderLine"):
+            counts[f][1] += 1
+            counts[f][0] += obj.get(f) is None
+        line = obj.get("orderLine")
+        if isinstance(line, dict):
+            for f in ("billDate", "unitPrice", "totalPrice", "numUnits"):
+                counts[f"orderLine.{f}"][1] += 1
+                counts[f"orderLine.{f}"][0] += line.get(f) is None
+    assert got == {f: tuple(v) for f, v in counts.items()}
