@@ -315,3 +315,12 @@ def test_upper_key_amount_topic_brute_force(spark, tables):
             assert math.isnan(struct.unpack(">d", gv)[0])
         else:
             assert gv == val
+
+
+def test_processing_time_is_one_instant_per_run(spark, tables):
+    path, _ = tables
+    from pyspark.sql import functions as F
+
+    out = IO.processing_time_stamp(spark, path)
+    stats = out.agg(F.countDistinct("processed_at"), F.count(F.lit(1))).first()
+    assert stats[0] == 1 and stats[1] == len(_invoices(spark, path))
