@@ -1,8 +1,7 @@
 """JSON payload codecs for invoice topics, as whole-dataset column expressions.
 
-Ingest classifies every raw payload once and parses it once (into a VARIANT),
-so strict type checks, lenient coercions and typed extraction all read the same
-parsed value inside the JVM.  Rules:
+Ingest classifies every raw payload in the JVM with built-in JSON expressions.
+Rules:
 
 * a null payload, or exactly the text ``null``, is a tombstone;
 * rejected, with the first reason that applies: ``empty`` (zero bytes),
@@ -33,6 +32,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 REJECT_REASONS = ("empty", "not_utf8", "malformed", "wrong_type")
 
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "false"}
+
 
 def _vtype(v: Column, path: str) -> Column:
     """JSON type of the value at ``path``: null when absent, 'VOID' for JSON null."""
@@ -43,57 +44,31 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def _is_number(t: Column) -> Column:
-    return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
+def _typed_schema(lenient: bool) -> T.StructType:
+    """The invoice read by the JSON reader: numbers typed (strict) or as their text (lenient)."""
 
+    def field(name: str, dtype: T.DataType) -> T.StructField:
+        return T.StructField(name, T.StringType() if lenient or isinstance(dtype, T.StringType) else dtype)
 
-def _field_ok(v: Column, path: str, dtype: T.DataType, lenient: bool) -> Column:
-    t = _vtype(v, path)
-    if isinstance(dtype, T.StringType):
-        return _absent(t) | (t == "STRING")
-    quoted = (t == "STRING") & F.variant_get(v, path, "string").rlike(JSON_NUMBER)
-    if isinstance(dtype, T.IntegerType):
-        if lenient:
-            as_double = _lenient_double(v, path, t)
-            in_range = (F.floor(as_double) >= INT_MIN - 1) & (F.ceil(as_double) <= INT_MAX + 1)
-            return _absent(t) | ((_is_number(t) | quoted) & F.coalesce(in_range, F.lit(False)))
-        as_long = F.try_variant_get(v, path, "long")
-        return _absent(t) | ((t == "BIGINT") & as_long.between(INT_MIN, INT_MAX))
-    # double
-    return _absent(t) | _is_number(t) | (quoted if lenient else F.lit(False))
-
-
-def _lenient_double(v: Column, path: str, t: Column) -> Column:
-    return F.when(t == "STRING", F.variant_get(v, path, "string").try_cast("double")).otherwise(
-        F.try_variant_get(v, path, "double")
-    )
+    line = T.StructType([field(n, t) for n, t in ORDER_LINE_FIELDS])
+    top = [field(n, t) for n, t in INVOICE_FIELDS]
+    return T.StructType([*top, T.StructField("orderLine", line), T.StructField("_corrupt", T.StringType())])
 
 
-def _extract(v: Column, path: str, dtype: T.DataType, lenient: bool) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.variant_get(v, path, "string")
+def _lenient_number(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, ok) for a number read as text: a JSON number literal, quoted or not."""
+    is_number = text.rlike(JSON_NUMBER)
+    as_double = text.try_cast("double")
     if isinstance(dtype, T.IntegerType):
-        if not lenient:
-            return F.variant_get(v, path, "int")
-        t = _vtype(v, path)
-        return F.when(t == "BIGINT", F.variant_get(v, path, "long").cast("int")).otherwise(
-            _lenient_double(v, path, t).try_cast("int")
-        )
-    if lenient:
-        return _lenient_double(v, path, _vtype(v, path))
-    return F.variant_get(v, path, "double")
-
-
-def _number_default(x: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return x
-    return F.coalesce(x, F.lit(0).cast(dtype))
+        in_range = (as_double > F.lit(INT_MIN - 1)) & (as_double < F.lit(INT_MAX + 1))
+        ok = text.isNull() | (is_number & F.coalesce(in_range, F.lit(False)))
+        return as_double.try_cast("int"), ok
+    return as_double, text.isNull() | is_number
 
 
 def _single_object(v: Column, text: Column) -> Column:
-    """The text is exactly one JSON object: it parses as an object, ends with its closing brace, and
+    """The text is exactly one JSON object: it parses, starts with '{' and ends with its closing brace, and
     wrapped in brackets it is an array of one element (catching trailing values)."""
-    # A parsed JSON value whose text starts with '{' is an object; no schema needs building.
     return (
         v.isNotNull()
         & text.rlike(r"\A\s*\{")
@@ -105,50 +80,70 @@ def _single_object(v: Column, text: Column) -> Column:
 def classify_and_parse(df: DataFrame, value: str = "value", lenient: bool = False) -> DataFrame:
     """Add ``tombstone``, ``reason`` (null when accepted) and the spread typed invoice columns.
 
-    Value columns are null for tombstones and rejected payloads.
+    The payload is parsed twice, each time by one expression: into a VARIANT,
+    which decides whether the text is exactly one JSON object and whether string
+    fields hold strings, and by the JSON reader with the invoice schema, which
+    rejects numbers of the wrong JSON type (strict) or reads them as text to be
+    coerced (lenient).  Value columns are null for tombstones and rejected
+    payloads.
     """
     raw = F.col(value)
-    tomb = raw.isNull() | (F.hex(raw) == F.lit("6E756C6C"))  # the four bytes of `null`
-    utf8 = F.is_valid_utf8(raw)
     d = (
-        df.withColumn("_utf8", utf8)
+        df.withColumn("_utf8", F.is_valid_utf8(raw))
         .withColumn("_text", F.when(F.col("_utf8"), raw.cast("string")))
         .withColumn("_v", F.try_parse_json(F.col("_text")))
+        .withColumn("_obj", F.coalesce(_single_object(F.col("_v"), F.col("_text")), F.lit(False)))
+        .withColumn("_j", F.when(F.col("_obj"), F.from_json(F.col("_text"), _typed_schema(lenient), _JSON_OPTIONS)))
     )
-    text = F.col("_text")
-    v = F.col("_v")
-    one_object = _single_object(v, text)
-    fields = [(f"$.{n}", n, t) for n, t in INVOICE_FIELDS]
-    line_t = _vtype(v, "$.orderLine")
-    line_obj = F.coalesce(line_t.startswith("OBJECT"), F.lit(False))
-    types_ok = F.lit(True)
-    for path, _, t in fields:
-        types_ok = types_ok & _field_ok(v, path, t, lenient)
-    types_ok = types_ok & (_absent(line_t) | line_obj)
-    line_ok = F.lit(True)
+    v, j = F.col("_v"), F.col("_j")
+    line_present = j["orderLine"].isNotNull()
+
+    strings_ok = F.lit(True)
+    for n, t in INVOICE_FIELDS:
+        if isinstance(t, T.StringType):
+            ty = _vtype(v, f"$.{n}")
+            strings_ok = strings_ok & (_absent(ty) | (ty == "STRING"))
     for n, t in ORDER_LINE_FIELDS:
-        line_ok = line_ok & _field_ok(v, f"$.orderLine.{n}", t, lenient)
-    types_ok = types_ok & (~line_obj | line_ok)
-
+        if isinstance(t, T.StringType):
+            ty = _vtype(v, f"$.orderLine.{n}")
+            strings_ok = strings_ok & (~line_present | _absent(ty) | (ty == "STRING"))
+
+    numbers: dict[str, Column] = {}
+    numbers_ok = F.lit(True)
+    for prefix, fields, parent in (("", INVOICE_FIELDS, j), ("orderLine.", ORDER_LINE_FIELDS, j["orderLine"])):
+        for n, t in fields:
+            if isinstance(t, T.StringType):
+                continue
+            if lenient:
+                val, ok = _lenient_number(parent[n], t)
+                numbers[prefix + n] = val
+                numbers_ok = numbers_ok & (ok if not prefix else (~line_present | ok))
+            else:
+                numbers[prefix + n] = parent[n]
+
+    d = d.withColumn("_fields_ok", j["_corrupt"].isNull() & strings_ok & numbers_ok)
+    tomb = raw.isNull() | (F.hex(raw) == F.lit("6E756C6C"))  # the four bytes of `null`
     reason = (
         F.when(tomb, F.lit(None))
         .when(F.octet_length(raw) == 0, F.lit("empty"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
-        .when(~types_ok, F.lit("wrong_type"))
+        .when(~F.col("_obj"), F.lit("malformed"))
+        .when(~F.col("_fields_ok"), F.lit("wrong_type"))
     )
     d = d.withColumn("tombstone", tomb).withColumn("reason", reason)
-    vv = F.col("_v")
     ok = (~F.col("tombstone")) & F.col("reason").isNull()
-    line_present = ok & F.coalesce(_vtype(vv, "$.orderLine").startswith("OBJECT"), F.lit(False))
-    cols = [
-        F.when(ok, _number_default(_extract(vv, path, t, lenient), t)).alias(n) for path, n, t in fields
-    ]
-    cols.append(line_present.alias("has_order_line"))
-    cols += [
-        F.when(line_present, _number_default(_extract(vv, f"$.orderLine.{n}", t, lenient), t)).alias(n)
-        for n, t in ORDER_LINE_FIELDS
-    ]
+    line_ok = ok & line_present
+
+    def out(name: str, dtype: T.DataType, present: Column, path: str) -> Column:
+        col = numbers.get(path)
+        if col is None:
+            col = j[name] if "." not in path else j["orderLine"][name]
+            return F.when(present, col).alias(name)
+        return F.when(present, F.coalesce(col, F.lit(0).cast(dtype))).alias(name)
+
+    cols = [out(n, t, ok, n) for n, t in INVOICE_FIELDS]
+    cols.append(line_ok.alias("has_order_line"))
+    cols += [out(n, t, line_ok, f"orderLine.{n}") for n, t in ORDER_LINE_FIELDS]
     return d.select(*[c for c in df.columns], "tombstone", "reason", *cols)
 
 
@@ -213,13 +208,14 @@ def to_json_payload(value: Column) -> Column:
     return F.when(value.isNotNull(), F.to_json(value, {"ignoreNullFields": "true"}))
 
 
-LEAF_FIELDS = [n for n, _ in INVOICE_FIELDS] + [f"orderLine.{n}" for n, _ in ORDER_LINE_FIELDS]
+LEAF_FIELDS = sorted([n for n, _ in INVOICE_FIELDS] + [f"orderLine.{n}" for n, _ in ORDER_LINE_FIELDS])
 
 
 def changed_leaves(value: Column, parsed: dict[str, Column]) -> Column:
     """Sorted dotted names of invoice leaves that differ between ``value`` and the parsed columns.
 
-    NaN equals NaN; null differs from 0.
+    NaN equals NaN; null differs from 0.  The names are listed in sorted order
+    and the unchanged ones dropped, so no sort or lambda runs per row.
     """
     diffs = []
     for leaf in LEAF_FIELDS:
@@ -227,4 +223,4 @@ def changed_leaves(value: Column, parsed: dict[str, Column]) -> Column:
         orig = value[parts[0]] if len(parts) == 1 else value[parts[0]][parts[1]]
         back = parsed[parts[-1]]
         diffs.append(F.when(~orig.eqNullSafe(back), F.lit(leaf)))
-    return F.array_sort(F.filter(F.array(*diffs), lambda x: x.isNotNull()))
+    return F.array_compact(F.array(*diffs))
