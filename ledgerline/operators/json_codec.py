@@ -66,6 +66,11 @@ def _lenient_number(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return as_double, text.isNull() | is_number
 
 
+def _is_null_text(raw: Column) -> Column:
+    """The payload is exactly the four bytes of ``null`` (checked on length first, so long payloads are not hex-encoded)."""
+    return (F.octet_length(raw) == 4) & (F.hex(raw) == F.lit("6E756C6C"))
+
+
 def _single_object(v: Column, text: Column) -> Column:
     """The text is exactly one JSON object: it parses, starts with '{' and ends with its closing brace, and
     wrapped in brackets it is an array of one element (catching trailing values)."""
@@ -122,7 +127,7 @@ def classify_and_parse(df: DataFrame, value: str = "value", lenient: bool = Fals
                 numbers[prefix + n] = parent[n]
 
     d = d.withColumn("_fields_ok", j["_corrupt"].isNull() & strings_ok & numbers_ok)
-    tomb = raw.isNull() | (F.hex(raw) == F.lit("6E756C6C"))  # the four bytes of `null`
+    tomb = raw.isNull() | _is_null_text(raw)
     reason = (
         F.when(tomb, F.lit(None))
         .when(F.octet_length(raw) == 0, F.lit("empty"))
@@ -157,8 +162,8 @@ def field_presence_violations(df: DataFrame, value: str = "value") -> DataFrame:
     raw = F.col(value)
     d = df.select(raw.alias("_raw")).withColumn("_text", F.when(F.is_valid_utf8("_raw"), F.col("_raw").cast("string")))
     d = d.withColumn("_v", F.try_parse_json("_text"))
-    is_obj = F.coalesce(_single_object(F.col("_v"), F.col("_text")), F.lit(False)) & ~(
-        F.hex("_raw") == F.lit("6E756C6C")
+    is_obj = F.coalesce(_single_object(F.col("_v"), F.col("_text")), F.lit(False)) & ~F.coalesce(
+        _is_null_text(F.col("_raw")), F.lit(False)
     )
     d = d.select(F.when(is_obj, F.col("_v")).alias("_v"))
     vv = F.col("_v")
