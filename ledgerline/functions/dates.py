@@ -17,3 +17,12 @@ def parse_day_month_year(s: Column) -> Column:
 def midnight_utc(d: Column) -> Column:
     """00:00 UTC of a date as a timestamp, independent of the session time zone."""
     return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86400))
+
+
+def bill_date_problem(text: Column) -> Column:
+    """Why day/month/year text is unusable: 'missing', 'bad_format' or 'not_a_date'; null when valid."""
+    return (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(~text.rlike(DAY_MONTH_YEAR), F.lit("bad_format"))
+        .when(F.try_to_date(text, "d/M/yyyy").isNull(), F.lit("not_a_date"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import midnight_utc, parse_day_month_year
+from ledgerline.functions.dates import bill_date_problem, midnight_utc, parse_day_month_year
 from ledgerline.session import new_location
 from ledgerline.sources.topics import distinct_records, read_table
 
@@ -66,7 +66,7 @@ def write_bill_date_quarantine(spark: SparkSession, records: DataFrame, job: str
     bad = (
         with_bill_time(records.filter(F.col("value").isNotNull()))
         .filter(F.col("bill_day").isNull())
-        .select("topic", "partition", "offset", "key", "bill_text", F.lit("invalid_bill_date").alias("reason"))
+        .select("topic", "partition", "offset", "key", "bill_text", bill_date_problem(F.col("bill_text")).alias("reason"))
     )
     bad.write.parquet(path)
     return path

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.binary import encode_float64, encode_int32
-from ledgerline.functions.dates import DAY_MONTH_YEAR
+from ledgerline.functions.dates import bill_date_problem
 from ledgerline.functions.invoice import NO_MATCH_DESCRIPTION, line_amount
 from ledgerline.operators import udf
 from ledgerline.operators.json_codec import (
@@ -42,11 +42,7 @@ def invalid_bill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     no billDate), 'bad_format' (not d/M/yyyy with a four-digit year) or 'not_a_date' (31/02, 00/01, ...)."""
     recs = invoice_records(spark, data_dir, "key", "value", fields=["orderLine.billDate"]).filter(F.col("value").isNotNull())
     stamped = with_bill_time(recs).filter(F.col("bill_day").isNull())
-    text = F.col("bill_text")
-    reason = (
-        F.when(text.isNull(), "missing").when(~text.rlike(DAY_MONTH_YEAR), "bad_format").otherwise("not_a_date")
-    )
-    return stamped.select("partition", "offset", "key", "bill_text", reason.alias("reason"))
+    return stamped.select("partition", "offset", "key", "bill_text", bill_date_problem(F.col("bill_text")).alias("reason"))
 
 
 def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
