@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +67,20 @@ def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
     return write
 
 
-def latest_updates(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a streaming job landed at ``path``; empty with ``schema`` when no batch has run yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        text = str(exc)
+        if any(m in text for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA", "Unable to infer schema")):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def latest_updates(spark: SparkSession, path: str, key_cols: list[str], schema: str) -> DataFrame:
     """The current table behind update-mode batches: per key, the row of its latest batch."""
-    df = spark.read.parquet(path)
+    df = read_sink(spark, path, f"{schema}, batch_id int")
     cols = [c for c in df.columns if c not in (*key_cols, "batch_id")]
     return (
         df.groupBy(*key_cols)
