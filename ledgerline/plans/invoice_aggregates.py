@@ -171,11 +171,17 @@ def tier_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def running_global_revenue(spark: SparkSession, data_dir: str, bucket_width: int | None = None) -> DataFrame:
+# A global scan's bucket holds this many offsets of every topic partition, so it is kept narrower
+# than the per-key buckets.
+GLOBAL_BUCKET_WIDTH = 4096
+
+
+def running_global_revenue(spark: SparkSession, data_dir: str, bucket_width: int = GLOBAL_BUCKET_WIDTH) -> DataFrame:
     """The running global revenue after each record, in (offset, partition) order."""
     recs = _live(spark, data_dir, fields=["total"]).select("partition", "offset", zero_if_null(F.col("value.total")).alias("_t"))
-    kw = {"bucket_width": bucket_width} if bucket_width else {}
-    return running_aggregate(recs, "_t", out="running_revenue", **kw).select("partition", "offset", "running_revenue")
+    return running_aggregate(recs, "_t", out="running_revenue", bucket_width=bucket_width).select(
+        "partition", "offset", "running_revenue"
+    )
 
 
 def udaf_fold(spark: SparkSession, data_dir: str) -> DataFrame:
