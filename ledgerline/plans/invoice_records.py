@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.invoice import amount_tier, is_real_number, line_amount
+from ledgerline.functions.invoice import TIER_LOWER_BOUNDS, is_real_number, line_amount
 from ledgerline.functions.text import char_at, drop_leading, split_dropping_trailing
 from ledgerline.operators.routing import fan_out, keep, keep_not, merge, route, branch_outputs
 from ledgerline.plans.common import invoice_records
@@ -85,18 +85,20 @@ def invoice_fanout_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("partition", "offset", "seq", "new_key", "value")
 
 
-def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    live = _amounts(spark, data_dir).filter(F.col("value").isNotNull())
-    return live.withColumn("branch", amount_tier(F.col("amount"))).filter(F.col("branch").isNotNull()).select(
-        "partition", "offset", "key", "amount", "branch"
-    )
-
-
 def route_by_tier(df: DataFrame) -> DataFrame:
-    """Tier routing with explicit first-match predicates, the general form of ``amount_tier``."""
+    """Route rows by ``amount`` to the first matching tier: above 10000, above 5000, above 2000, at most 2000.
+
+    Null and NaN amounts match no tier and are dropped.
+    """
     a = F.col("amount")
     real = is_real_number(a)
-    return route(df, [real & (a > 10000), real & (a > 5000), real & (a > 2000), real & (a <= 2000)])
+    bounds = TIER_LOWER_BOUNDS
+    return route(df, [real & (a > bounds[0]), real & (a > bounds[1]), real & (a > bounds[2]), real & (a <= bounds[2])])
+
+
+def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = _amounts(spark, data_dir).filter(F.col("value").isNotNull())
+    return route_by_tier(live).select("partition", "offset", "key", "amount", "branch")
 
 
 def amount_tier_branch(spark: SparkSession, data_dir: str) -> DataFrame:
