@@ -53,6 +53,7 @@ WITH_SQL = [
     (T.stateful_transform, T.KEYED_STATE_SQL),
     (T.enriched_revenue_by_description, T.ENRICHED_REVENUE_SQL),
     (T.invoice_version_history, T.VERSION_HISTORY_SQL),
+    (T.category_revenue_retracting, T.CATEGORY_REVENUE_SQL),
     (RT.ingest_counts, RT.INGEST_COUNTS_SQL),
     (RT.invoice_replay, RT.REPLAY_SQL),
     (X.print_labeled, X.LABELLED_LINES_SQL),
