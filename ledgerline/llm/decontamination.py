@@ -7,34 +7,22 @@ items with an equal seed are laid on each other there and compared word by word
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bit_table import BitTable
 from ledgerline.llm.storage import stored
+from ledgerline.llm.words import with_value, words_of
 
 #: Seven words out of nine or ten.
 MASKS = ("1101110110", "1011001111", "1110110101")
 #: Words compared on each side of a seed, and the share of them that must be equal.
 AROUND = 8
 LEAST_EQUAL = 0.7
-#: Bits of the table that holds which seeds the benchmark has.
-FILTER_BITS = 1 << 20
 #: Benchmark seeds that are sent to every executor; with more, both sides are dealt out by seed.
 BROADCAST_SEEDS = 2_000_000
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once for a row, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _words(text: Column) -> Column:
-    trimmed = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
-
-
 def _seeds(hashes: Column) -> Column:
     """(at, seed) for every place of an array of word hashes that a mask fits on."""
 
@@ -49,22 +37,6 @@ def _seeds(hashes: Column) -> Column:
     return F.concat(*(of(i, mask) for i, mask in enumerate(MASKS)))
 
 
-def _filter_table(seeds: DataFrame) -> Column:
-    """A constant array of longs whose bits mark the seeds that occur; it has the same size for any benchmark."""
-    bit = F.pmod("seed", F.lit(FILTER_BITS))
-    longs = (
-        seeds.select(F.floor(bit / 64).cast("int").alias("place"), F.expr(f"shiftleft(1L, cast(pmod(seed, {FILTER_BITS}) % 64 as int))").alias("mark"))
-        .groupBy("place").agg(F.bit_or("mark").alias("marks"))
-    )
-    marks = dict(map(tuple, longs.collect()))
-    return F.split(F.lit(",".join(str(marks.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
-
-
-def _marked(table: Column, seed: Column) -> Column:
-    bit = F.pmod(seed, F.lit(FILTER_BITS))
-    return F.getbit(table[F.shiftright(bit, 6).cast("int")], F.pmod(bit, F.lit(64)).cast("int")) == 1
-
-
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, equal_share) for documents (doc_id, text) that hold a passage of an item (item_id, text).
 
@@ -75,13 +47,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     span = max(map(len, MASKS))
     hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
-    items = benchmark.select("item_id", _words(F.col("text")).alias("item")).distinct()
+    items = benchmark.select("item_id", words_of(F.lower("text")).alias("item")).distinct()
     items = items.select("item_id", "item", F.inline(with_value(hashed(F.col("item")), _seeds)))
     items = stored(items.withColumnRenamed("at", "item_at"), "benchmark_seeds")
-    table = _filter_table(items)
+    table = BitTable(items, "seed")
 
     def candidates(words: Column) -> Column:
-        found = with_value(hashed(words), lambda hashes: F.filter(_seeds(hashes), lambda s: _marked(table, s["seed"])))
+        found = with_value(hashed(words), lambda hashes: F.filter(_seeds(hashes), lambda s: table.may_hold(s["seed"])))
         return F.transform(
             found,
             lambda s: F.struct(
@@ -90,7 +62,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             ),
         )
 
-    seeds = documents.select("doc_id", F.inline(with_value(_words(F.col("text")), candidates)))
+    seeds = documents.select("doc_id", F.inline(with_value(words_of(F.lower("text")), candidates)))
     if items.count() <= BROADCAST_SEEDS:
         items = F.broadcast(items)
     before = F.least(F.lit(AROUND), "at", "item_at")

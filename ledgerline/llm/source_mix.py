@@ -8,9 +8,10 @@ stretches of the schedule, short or long, thus hold the sources in nearly their
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import words_of
 from ledgerline.session import checkpoint_root
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -25,12 +26,6 @@ SLOT_RUN = 1 << 16
 CELLS = 1 << 12
 
 
-def word_count(text: Column) -> Column:
-    """Number of words between ASCII white space; a null text has none."""
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
-
-
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
     """(source, source_size, target) from rows of (source, size).
 
@@ -123,7 +118,7 @@ def mix_schedule(
     spark = documents.sparkSession
     checkpoint_root(spark)
     sizes = documents.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_key"), word_count(F.col("text")).alias("size")
+        "doc_id", "source", F.xxhash64("text").alias("text_key"), F.size(words_of(F.col("text"))).cast("long").alias("size")
     ).checkpoint()
     targets = source_targets(sizes, weights, most).checkpoint()
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
