@@ -235,8 +235,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = with_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s["by_pattern"])
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("personal_data")).alias("spans"),
+        "doc_id", *map(count, KINDS), F.sha2(places(base), 256).alias("base_sha256"), places(F.col("personal_data")).alias("spans"),
         (F.size("personal_data") - F.size(base)).cast("long").alias("n_added"),
     )
