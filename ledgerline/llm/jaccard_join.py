@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bit_table import BitTable
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import shingles, text_word_hashes
 from ledgerline.llm.minhash import MinHasher
@@ -28,6 +29,8 @@ LINK_PERCENT = 75
 BANDS, ROWS = 48, 3
 #: Sketch bits that may differ: a pair of similarity 0.75 has more in 3e-12 of all cases.
 SKETCH_WORDS, SKETCH_DIFFERENCE = 3, 62
+#: Longs that mark how a point differs from its pivot.
+MARK_WORDS = 4
 
 
 def _set_id(hashes: np.ndarray) -> int:
@@ -36,8 +39,8 @@ def _set_id(hashes: np.ndarray) -> int:
     return int((hashes.sum(dtype=np.uint64) ^ folded).view(np.int64))
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    hasher = MinHasher(BANDS, ROWS, SKETCH_WORDS)
+def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    hasher = MinHasher(bands, rows, SKETCH_WORDS)
     for batch in batches:
         points, sizes, sketches, keys = [], [], [], []
         for words in text_word_hashes(batch["text"].to_pylist()):
@@ -65,18 +68,49 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _marks(values: F.Column) -> F.Column:
+    """Longs with one bit set for every value; different values may share a bit."""
+    one, place = F.lit(1).cast("long"), lambda v: F.pmod(F.shiftright(v, 2), F.lit(64)).cast("int")
+
+    def marked(word: int) -> F.Column:
+        own = F.filter(values, lambda v: F.pmod(v, F.lit(MARK_WORDS)) == word)
+        return F.reduce(own, F.lit(0).cast("long"), lambda marks, v: marks.bitwiseOR(F.call_function("shiftleft", one, place(v))))
+
+    return F.array(*map(marked, range(MARK_WORDS)))
+
+
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of both whole sets and of what they share, and what tells them apart."""
     first = sets.select(F.col("point").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("point").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(first, "a")
-        .join(second, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y") - shared).alias("all"))
-        .where(F.col("shared") * 100 >= F.col("all") * LINK_PERCENT)
-        .select("a", "b")
+    return pairs.join(first, "a").join(second, "b").select(
+        *pairs.columns, F.size(F.array_intersect("x", "y")).alias("shared"), F.size("x").alias("size_a"), F.size("y").alias("size_b"),
+        _marks(F.array_except("x", "y")).alias("own"), _marks(F.array_except("y", "x")).alias("lacking"),
+    )
+
+
+def _linked(shared: F.Column, size_a: F.Column, size_b: F.Column) -> F.Column:
+    return shared * 100 >= (size_a + size_b - shared) * LINK_PERCENT
+
+
+def _links(measured: DataFrame) -> DataFrame:
+    return measured.where(_linked(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b")
+
+
+def _reachable(x: str, y: str) -> F.Column:
+    """Whether two points can be linked, judged by how each differs from its home, its busiest close pivot.
+
+    Points of one home share at most the home's shingles that neither lacks, and of their own ones
+    those whose marks meet.  Nothing is ruled out for points of different homes or of none.
+    """
+    col = lambda side, name: F.col(f"{side}.{name}")
+    count = lambda of: sum((F.bit_count(of(i)) for i in range(MARK_WORDS)), F.lit(0))
+    gone = count(lambda i: col(x, "lacking")[i].bitwiseOR(col(y, "lacking")[i]))
+    alone = lambda a, b: col(a, "size_a") - col(a, "shared") - count(
+        lambda i: col(a, "own")[i].bitwiseAND(F.bitwise_not(col(b, "own")[i]))
     )
+    most = col(x, "size_b") - gone + F.least(alone(x, y), alone(y, x))
+    return F.coalesce((col(x, "home") != col(y, "home")) | _linked(most, col(x, "size_a"), col(y, "size_a")), F.lit(True))
 
 
 def _alike(x: str, y: str) -> F.Column:
@@ -89,7 +123,7 @@ def _alike(x: str, y: str) -> F.Column:
     return (F.least(a, b) * 100 >= F.greatest(a, b) * LINK_PERCENT) & (differing <= SKETCH_DIFFERENCE)
 
 
-def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text, ...).
 
     A document is the set of its distinct runs of ``width`` words, ASCII capitals taken as small
@@ -97,11 +131,14 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS) -> Data
     sets is at least 0.75, and ``component_id`` is the smallest doc_id that links lead to.  Null,
     empty and blank texts have no shingles and stand alone.  Repeated rows are kept, each with its
     group; a null doc_id never names a group that has another id.  Other columns are ignored.
+
+    With fewer ``bands`` of ``rows`` values the work shrinks, and so does the chance that a pair meets,
+    1 - (1 - s**rows)**bands at similarity s.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
     profiles = texts.mapInArrow(
-        lambda batches: _profiles(batches, width),
+        lambda batches: _profiles(batches, width, bands, rows),
         "doc_id long, text_id long, point long, n_shingles long, sketch array<long>, bands array<long>",
     ).checkpoint()
     points = (
@@ -117,25 +154,28 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS) -> Data
         regions.groupBy("point").agg(F.sum("members").alias("meetings")), "point"
     ).checkpoint()
     members = regions.select("key", "point").join(described.select("point", "meetings"), "point")
-    pivots = members.groupBy("key").agg(F.max(F.struct("meetings", "point"))["point"].alias("pivot"))
+    pivots = members.groupBy("key").agg(F.max(F.struct("meetings", "point")).alias("pivot"))
     spokes = (
-        regions.join(pivots, "key").where("point != pivot").select(F.col("point").alias("a"), F.col("pivot").alias("b"))
+        regions.join(pivots, "key").where("point != pivot.point")
+        .select(F.col("point").alias("a"), F.col("pivot.point").alias("b"), "pivot.meetings")
         .distinct()
+        .checkpoint()
     )
     sketches = described.select("point", "n_shingles", "sketch")
-    spokes = (
+    close = (
         spokes.join(sketches.alias("p"), F.col("a") == F.col("p.point"))
         .join(sketches.alias("q"), F.col("b") == F.col("q.point"))
         .where(_alike("p", "q"))
-        .select("a", "b")
+        .select("a", "b", "meetings")
         .checkpoint()
     )
-    sets = _point_sets(texts, described, spokes, width)
-    links = _confirmed(spokes, sets).checkpoint()
+    sets = _point_sets(texts, described, close, width)
+    measured = _measured(close, sets).checkpoint()
+    links = _links(measured)
 
-    apart = _apart(regions, pivots, sketches, connected_components(links)).join(spokes, ["a", "b"], "left_anti").checkpoint()
-    more = _confirmed(apart, _point_sets(texts, described, apart, width))
-    groups = connected_components(links.unionByName(more))
+    apart = _apart(spokes, sketches, measured, connected_components(links)).checkpoint()
+    unread = _point_sets(texts, described, apart, width, sets)
+    groups = connected_components(links.unionByName(_links(_measured(apart, sets.unionByName(unread)))))
 
     placed = (
         profiles.select("doc_id", "n_shingles", "point")
@@ -148,35 +188,38 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS) -> Data
     )
 
 
-def _point_sets(texts: DataFrame, described: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """(point, shingles) of every point in ``pairs``, read again from one text of each."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("point")).distinct()
-    ids = described.join(wanted, "point", "left_semi").select("text_id")
-    found = texts.select("text", "text_id").join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
-    return found.mapInArrow(lambda batches: _sets(batches, width), "point long, shingles array<long>").checkpoint()
-
-
-def _apart(regions: DataFrame, pivots: DataFrame, sketches: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one region that may be linked although their groups are still apart."""
-    grouped = (
-        regions.select("key", "point")
-        .join(found, F.col("point") == F.col("node"), "left")
-        .select("key", "point", F.coalesce("component", "point").alias("group"))
-    )
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    centres = (
-        pivots.join(mixed, "key")
-        .join(found, F.col("pivot") == F.col("node"), "left")
-        .select("key", F.coalesce("component", "pivot").alias("centre"))
+def _point_sets(texts: DataFrame, described: DataFrame, pairs: DataFrame, width: int, known: DataFrame | None = None) -> DataFrame:
+    """(point, shingles) of every point in ``pairs`` that ``known`` lacks, read again from one text of each."""
+    wanted = pairs.select(F.col("a").alias("point")).distinct().union(pairs.select("b").distinct()).distinct()
+    if known is not None:
+        wanted = wanted.join(known, "point", "left_anti")
+    ids = stored(described.join(wanted, "point", "left_semi").select("text_id"), "texts_to_read")
+    # The table keeps most other texts out of the join's shuffle.
+    near = texts.select("text", "text_id").where(BitTable(ids, "text_id", 1 << 22).may_hold(F.col("text_id")))
+    found = near.join(ids, "text_id", "left_semi").dropDuplicates(["text_id"])
+    return stored(found.mapInArrow(lambda batches: _sets(batches, width), "point long, shingles array<long>"), "shingle_sets")
+
+
+def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet at one pivot and may be linked although their groups are still apart."""
+    nearest = F.max(F.struct("meetings", F.col("b").alias("home"), "shared", "size_a", "size_b", "own", "lacking"))
+    homes = measured.groupBy("a").agg(nearest.alias("to")).select("a", "to.home", "to.shared", "to.size_a", "to.size_b", "to.own", "to.lacking")
+    group = lambda point: found.select(F.col("node").alias(point), F.col("component").alias(f"group_{point}"))
+    rows = (
+        spokes.select("a", "b").join(group("a"), "a", "left")
+        .join(group("b"), "b", "left")
+        .join(homes, "a", "left")
+        .join(sketches, F.col("a") == F.col("point"))
+        .withColumn("group", F.coalesce("group_a", "a"))
+        .withColumn("outside", F.col("group") != F.coalesce("group_b", "b"))
+        .drop("a", "group_a", "group_b")
+        .checkpoint()
     )
-    rows = grouped.join(centres, "key").join(sketches, "point").checkpoint()
-    outer = rows.where("group != centre").alias("p")
-    near = (F.col("q.group") == F.col("q.centre")) | (F.col("p.point") < F.col("q.point"))
+    # Every point has met its pivot already, so only points outside the pivot's group can add links.
+    once = ~F.col("q.outside") | (F.col("p.point") < F.col("q.point"))
     return (
-        outer.join(
-            rows.alias("q"),
-            (F.col("p.key") == F.col("q.key")) & (F.col("p.group") != F.col("q.group")) & near & _alike("p", "q"),
-        )
+        rows.where("outside").alias("p")
+        .join(rows.alias("q"), (F.col("p.b") == F.col("q.b")) & (F.col("p.group") != F.col("q.group")) & once & _alike("p", "q") & _reachable("p", "q"))
         .select(F.col("p.point").alias("a"), F.col("q.point").alias("b"))
         .distinct()
     )
