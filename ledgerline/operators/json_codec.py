@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ledgerline.schemas import INVOICE_FIELDS, ORDER_LINE_FIELDS
 
 # A JSON number literal, as allowed inside a quoted number in lenient mode.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 REJECT_REASONS = ("empty", "not_utf8", "malformed", "wrong_type")
@@ -73,12 +73,13 @@ def _is_null_text(raw: Column) -> Column:
 
 def _single_object(v: Column, text: Column) -> Column:
     """The text is exactly one JSON object: it parses, starts with '{' and ends with its closing brace, and
-    wrapped in brackets it is an array of one element (catching trailing values)."""
+    wrapped in brackets or in an object it is the only element there (catching anything after it)."""
     return (
         v.isNotNull()
         & text.rlike(r"\A\s*\{")
         & text.rlike(r"\}\s*\z")
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"w":'), text, F.lit("}")))) == 1)
     )
 
 
@@ -90,8 +91,9 @@ def classify_and_parse(df: DataFrame, value: str = "value", lenient: bool = Fals
     fields hold strings, and by the JSON reader with the invoice schema, which
     rejects numbers of the wrong JSON type (strict) or reads them as text to be
     coerced (lenient).  Value columns are null for tombstones and rejected
-    payloads.
+    payloads.  An object that repeats a field name is accepted; the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(value)
     d = (
         df.withColumn("_utf8", F.is_valid_utf8(raw))

@@ -17,11 +17,11 @@ def fits_broadcast(
 ) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows and about ``max_bytes`` of string data.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    One aggregate over the table's text columns; every task sends a single row of sums.
     """
     strings = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in dim.schema.fields if isinstance(f.dataType, T.StringType)]
     width = sum(strings[1:], strings[0]) if strings else F.lit(0)
-    row = dim.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width + F.lit(16)).alias("b")).first()
+    row = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(width + F.lit(16)).alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 

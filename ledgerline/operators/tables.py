@@ -69,9 +69,8 @@ def upsert(
     """Apply a changelog to a keyed table: per changed key the last change overwrites ``value_col``,
     a null change deletes, new keys are inserted.  Other base columns are kept (null for inserts).
 
-    The changes are reduced to one row per key first (map-side combined), then
-    joined to the base on the key; Spark broadcasts whichever side is small at
-    run time (adaptive execution), and shuffles both otherwise.
+    The changes are reduced to one row per key first (map-side combined).  They are
+    always the side that Spark can broadcast, so few changes leave the base unshuffled.
     """
     last = last_per_key(
         changes.filter(F.col(change_key).isNotNull()), [change_value, "timestamp"], (change_key,)
@@ -81,7 +80,9 @@ def upsert(
         F.col(change_value).alias("_new"),
         F.col("timestamp").alias("_ts"),
     )
-    joined = base.withColumn("_in_base", F.lit(True)).join(last, base_key, "full_outer")
+    known = base.select(base_key).join(last.select(base_key), base_key, "left_semi")
+    new = last.join(known, base_key, "left_anti")
+    joined = base.join(last, base_key, "left").unionByName(new, allowMissingColumns=True)
     out_cols = []
     for c in base.columns:
         if c == base_key:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.invoice import TIER_LOWER_BOUNDS, is_real_number, line_amount
 from ledgerline.functions.text import char_at, drop_leading, split_dropping_trailing
-from ledgerline.operators.routing import fan_out, keep, keep_not, merge, route, branch_outputs
+from ledgerline.operators.routing import fan_out, keep, keep_not, route
 from ledgerline.plans.common import invoice_records
 from ledgerline.session import new_location
 
@@ -110,8 +110,7 @@ def amount_tier_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_tier_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of tiers 3, 0 and 1 (amounts up to 2000 or above 5000)."""
-    tiers = branch_outputs(_routed(spark, data_dir), 4)
-    return merge(tiers[3], tiers[0], tiers[1])
+    return _routed(spark, data_dir).filter(F.col("branch").isin(3, 0, 1))
 
 
 # DuckDB SQL stating the expected results over the landed tables, used by the tests.

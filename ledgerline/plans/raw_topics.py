@@ -3,7 +3,7 @@ and numeric result topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.binary import decode_float64, decode_int32, decode_int64
@@ -25,6 +25,11 @@ _TYPED_SCHEMA = (
 _QUARANTINE_SCHEMA = _TYPED_SCHEMA
 
 
+def text_key() -> Column:
+    """The binary record key as text; bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col("key").cast("string"))
+
+
 def ingest_invoice_json(raw: DataFrame, lenient: bool = False, dedup: bool = True) -> DataFrame:
     """Classify and parse raw JSON invoice records in one pass.
 
@@ -39,7 +44,7 @@ def ingest_invoice_json(raw: DataFrame, lenient: bool = False, dedup: bool = Tru
     return parsed.select(
         "topic",
         *[c for c in TYPED_COLUMNS if c != "key"],
-        F.decode("key", "UTF-8").alias("key"),
+        text_key().alias("key"),
         "reason",
         F.when(rejected, F.col("value")).alias("raw"),
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("status"),
@@ -80,7 +85,9 @@ def json_ingest_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payloads that strict ingest rejects, each with its first reason and raw bytes."""
-    path = land_invoice_json(spark, read_table(spark, data_dir, "invoice_json"), "json_quarantine")
+    path = new_location(spark, "json_quarantine")
+    rejected = ingest_invoice_json(read_table(spark, data_dir, "invoice_json")).filter(F.col("status") == "rejected")
+    rejected.write.partitionBy("status").parquet(path)
     return _quarantine(spark, path)
 
 
@@ -130,7 +137,7 @@ def invoice_replay(
     path = new_location(spark, "invoice_replay")
     recs = distinct_records(replay(read_table(spark, data_dir, "invoice_json"), starting_offsets, ending_offsets))
     recs.select(
-        "topic", "partition", "offset", "timestamp", F.decode("key", "UTF-8").alias("key"), "value"
+        "topic", "partition", "offset", "timestamp", text_key().alias("key"), "value"
     ).write.parquet(f"{path}/records")
     landed = spark.read.parquet(f"{path}/records")
     landed.groupBy("topic", "partition").agg(
@@ -147,14 +154,14 @@ def decode_numeric(df: DataFrame) -> DataFrame:
     """Decode big-endian numeric values chosen by topic; ``status`` is ok, tombstone or rejected."""
     t = F.col("topic")
     v = F.col("value")
-    width = F.when(t == "quantities", 4).when(t == "token-counts", 8).when(t == "revenue", 8)
+    width = F.coalesce(*(F.when(t == topic, width) for topic, width in NUMERIC_TOPIC_WIDTHS.items()))
     status = F.when(v.isNull(), "tombstone").when(F.octet_length(v) == width, "ok").otherwise("rejected")
     ok = status == "ok"
     return df.select(
         "topic",
         "partition",
         "offset",
-        F.decode("key", "UTF-8").alias("key"),
+        text_key().alias("key"),
         status.alias("status"),
         F.when(ok & (t == "quantities"), decode_int32(v)).alias("int_value"),
         F.when(ok & (t == "token-counts"), decode_int64(v)).alias("long_value"),
@@ -162,17 +169,19 @@ def decode_numeric(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded numeric result topics; values of the wrong width are quarantined."""
-    decoded = decode_numeric(distinct_records(read_table(spark, data_dir, "numeric_topic")))
-    decoded.filter(F.col("status") == "rejected").write.parquet(new_location(spark, "numeric_topic_decode/quarantine"))
-    return decoded
+def numeric_topic_decode(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decoded numeric result topics; records whose value has the wrong width go unchanged to ``quarantine``."""
+    records = distinct_records(read_table(spark, data_dir, "numeric_topic"))
+    width = F.coalesce(*(F.when(F.col("topic") == topic, width) for topic, width in NUMERIC_TOPIC_WIDTHS.items()))
+    rejected = records.filter(F.col("value").isNotNull() & ~F.coalesce(F.octet_length("value") == width, F.lit(False)))
+    rejected.write.parquet(quarantine or new_location(spark, "numeric_topic_decode/quarantine"))
+    return decode_numeric(records)
 
 
 def numeric_topic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue result topic read back as a table: current revenue per key."""
     df = read_table(spark, data_dir, "numeric_topic").filter(F.col("topic") == "revenue")
-    df = df.filter(F.col("value").isNull() | (F.octet_length("value") == 8)).withColumn("key", F.decode("key", "UTF-8"))
+    df = df.filter(F.col("value").isNull() | (F.octet_length("value") == 8)).withColumn("key", text_key())
     last = last_per_key(df.filter(F.col("key").isNotNull()), ["value", "offset"])
     return last.filter(F.col("value").isNotNull()).select("key", decode_float64(F.col("value")).alias("revenue"), "offset")
 

@@ -206,3 +206,27 @@ def test_presence_counts_match_python(spark, scale):
                 counts[f"orderLine.{f}"][1] += 1
                 counts[f"orderLine.{f}"][0] += line.get(f) is None
     assert got == {f: tuple(v) for f, v in counts.items()}
+
+
+def test_one_object_and_nothing_else(spark):
+    payloads = [b'{"factureId":"a"}] {"b":1}', b'{"factureId":"a"}} {"b":1}', b'{"factureId":"a","factureId":"b"}', b'{"quantite":"3\\n"}', b'{"quantite":"3"}']
+    df = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(payloads)], "i int, value binary")
+    got = {r.i: r.reason for r in classify_and_parse(df, lenient=True).select("i", "reason").collect()}
+    assert got == {0: "malformed", 1: "malformed", 2: None, 3: "wrong_type", 4: None}
+
+
+def test_a_key_that_is_not_text_does_not_stop_the_job(spark):
+    row = (bytearray(b"a\xff"), bytearray(b'{"factureId":"a"}'), "invoices", 0, 1, None)
+    df = spark.createDataFrame([row], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [(r.key, r.status) for r in ingest_invoice_json(df).collect()] == [("a\ufffd", "accepted")]
+
+
+def test_numeric_quarantine_keeps_the_rejected_records(spark, tmp_path):
+    from ledgerline.plans.raw_topics import numeric_topic_decode
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    decoded = numeric_topic_decode(spark, data, f"{tmp_path}/rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    same = rejected.join(decoded.filter("status = 'rejected'"), ["topic", "partition", "offset"])
+    assert rejected.count() == same.count() == decoded.filter("status = 'rejected'").count() > 0
+    assert rejected.filter("value is null").count() == 0
