@@ -50,8 +50,8 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(raw) + 1)[starts]), starts
 
 
-def text_word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """One array of word hashes per text, in order; null texts have no words."""
+def _stretches(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of several texts at a time, and where each text's words start and the last one's end."""
     at = 0
     while at < len(texts):
         parts, held = [], 0
@@ -60,8 +60,23 @@ def text_word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
             held += len(parts[-1]) + 1
             at += 1
         hashes, starts = word_hashes(b"\n".join(parts))
-        bounds = np.cumsum([0] + [len(p) + 1 for p in parts])
-        yield from np.split(hashes, np.searchsorted(starts, bounds[1:-1]))
+        yield hashes, np.searchsorted(starts, np.cumsum([0] + [len(p) + 1 for p in parts]))
+
+
+def text_word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """One array of word hashes per text, in order; null texts have no words."""
+    for hashes, bounds in _stretches(texts):
+        yield from np.split(hashes, bounds[1:-1])
+
+
+def text_shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+    """The distinct ``shingles`` of every text, sorted, in the texts' order."""
+    for hashes, bounds in _stretches(texts):
+        runs = shingles(hashes, width)
+        for start, end in zip(bounds, bounds[1:]):
+            # Runs that reach into the next text are left out.
+            own = runs[start : end - width + 1] if end - start >= width else shingles(hashes[start:end], width)
+            yield np.unique(own)
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:

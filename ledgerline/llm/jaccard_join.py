@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bit_table import BitTable
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.hashing import shingles, text_word_hashes
+from ledgerline.llm.hashing import text_shingles
 from ledgerline.llm.minhash import MinHasher
 from ledgerline.llm.storage import stored
 from ledgerline.session import checkpoint_root
@@ -42,25 +42,24 @@ def _set_id(hashes: np.ndarray) -> int:
 def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(bands, rows, SKETCH_WORDS)
     for batch in batches:
-        points, sizes, sketches, keys = [], [], [], []
-        for words in text_word_hashes(batch["text"].to_pylist()):
-            own = np.unique(shingles(words, width))
-            sizes.append(len(own))
-            low = hasher.minima(own) if len(own) else None
-            points.append(_set_id(own) if len(own) else None)
-            sketches.append(hasher.sketch(low) if len(own) else None)
-            keys.append(hasher.keys(low) if len(own) else None)
+        own = list(text_shingles(batch["text"].to_pylist(), width))
+        sizes = np.array([len(x) for x in own], np.int64)
+        filled = [x for x in own if len(x)]
+        low = np.stack([hasher.minima(x) for x in filled]) if filled else np.zeros((0, len(hasher.flip)), np.uint32)
+        # Texts without words take nulls.
+        place = pa.array(np.where(sizes > 0, np.cumsum(sizes > 0) - 1, 0), mask=sizes == 0)
         longs = pa.list_(pa.int64())
+        points = pa.array([_set_id(x) for x in filled], pa.int64())
+        sketches, keys = pa.array(list(hasher.sketch(low)), longs), pa.array(list(hasher.keys(low)), longs)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_id"], pa.array(points, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(sketches, longs), pa.array(keys, longs)],
+            [batch["doc_id"], batch["text_id"], points.take(place), pa.array(sizes), sketches.take(place), keys.take(place)],
             ["doc_id", "text_id", "point", "n_shingles", "sketch", "bands"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = [np.unique(shingles(words, width)) for words in text_word_hashes(batch["text"].to_pylist())]
+        own = list(text_shingles(batch["text"].to_pylist(), width))
         yield pa.RecordBatch.from_arrays(
             [pa.array([_set_id(x) for x in own], pa.int64()),
              pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))],
@@ -171,6 +170,7 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands:
     )
     sets = _point_sets(texts, described, close, width)
     measured = _measured(close, sets).checkpoint()
+    measured = measured.unionByName(_measured(_second_meetings(measured), sets)).checkpoint()
     links = _links(measured)
 
     apart = _apart(spokes, sketches, measured, connected_components(links)).checkpoint()
@@ -188,6 +188,20 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands:
     )
 
 
+def _busiest(measured: DataFrame, *columns: str) -> DataFrame:
+    """Every point's home: of the close pivots it has met, the one that meets most points."""
+    best = F.max(F.struct("meetings", F.col("b").alias("home"), *columns))
+    return measured.groupBy("a").agg(best.alias("to")).select("a", "to.*")
+
+
+def _second_meetings(measured: DataFrame) -> DataFrame:
+    """Pairs of points with their pivots' homes, so that nearly all points of a large group meet its centre."""
+    homes = _busiest(measured).select(F.col("a").alias("b"), "home", F.col("meetings").alias("more"))
+    further = measured.select("a", "b", "meetings").join(homes, "b").where("more > meetings and a != home")
+    further = further.select("a", F.col("home").alias("b"), F.col("more").alias("meetings")).distinct()
+    return further.join(measured.select("a", "b"), ["a", "b"], "left_anti")
+
+
 def _point_sets(texts: DataFrame, described: DataFrame, pairs: DataFrame, width: int, known: DataFrame | None = None) -> DataFrame:
     """(point, shingles) of every point in ``pairs`` that ``known`` lacks, read again from one text of each."""
     wanted = pairs.select(F.col("a").alias("point")).distinct().union(pairs.select("b").distinct()).distinct()
@@ -202,8 +216,7 @@ def _point_sets(texts: DataFrame, described: DataFrame, pairs: DataFrame, width:
 
 def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs (a, b) that meet at one pivot and may be linked although their groups are still apart."""
-    nearest = F.max(F.struct("meetings", F.col("b").alias("home"), "shared", "size_a", "size_b", "own", "lacking"))
-    homes = measured.groupBy("a").agg(nearest.alias("to")).select("a", "to.home", "to.shared", "to.size_a", "to.size_b", "to.own", "to.lacking")
+    homes = _busiest(measured, "shared", "size_a", "size_b", "own", "lacking").drop("meetings")
     group = lambda point: found.select(F.col("node").alias(point), F.col("component").alias(f"group_{point}"))
     rows = (
         spokes.select("a", "b").join(group("a"), "a", "left")

@@ -33,12 +33,14 @@ class MinHasher:
         return lowest
 
     def keys(self, minima: np.ndarray) -> np.ndarray:
-        rows = minima[: self.bands * self.rows].reshape(self.bands, self.rows).astype(np.uint64)
-        key = np.arange(self.bands, dtype=np.uint64)
+        """Band keys of one set's minima, or of each row of several sets'."""
+        rows = minima[..., : self.bands * self.rows].reshape(*minima.shape[:-1], self.bands, self.rows).astype(np.uint64)
+        key = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), rows.shape[:-1])
         for i in range(self.rows):
-            key = mix(key ^ rows[:, i], i)
+            key = mix(key ^ rows[..., i], i)
         return key.view(np.int64)
 
     def sketch(self, minima: np.ndarray) -> np.ndarray:
-        spread = mix(minima[: 64 * self.words].astype(np.uint64), 3)
-        return np.packbits((spread & np.uint64(1)).astype(np.uint8)).view(np.int64)
+        """Sketch of one set's minima, or of each row of several sets'."""
+        spread = mix(minima[..., : 64 * self.words].astype(np.uint64), 3)
+        return np.packbits((spread & np.uint64(1)).astype(np.uint8), axis=-1).view(np.int64)
