@@ -31,6 +31,8 @@ BANDS, ROWS = 48, 3
 SKETCH_WORDS, SKETCH_DIFFERENCE = 3, 62
 #: Longs that mark how a point differs from its pivot.
 MARK_WORDS = 4
+#: Texts whose shingles are held at once.
+BATCH_ROWS = 500
 
 
 def _set_id(hashes: np.ndarray) -> int:
@@ -39,9 +41,16 @@ def _set_id(hashes: np.ndarray) -> int:
     return int((hashes.sum(dtype=np.uint64) ^ folded).view(np.int64))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bound a worker's memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(bands, rows, SKETCH_WORDS)
-    for batch in batches:
+    for batch in _small(batches):
         own = list(text_shingles(batch["text"].to_pylist(), width))
         sizes = np.array([len(x) for x in own], np.int64)
         filled = [x for x in own if len(x)]
@@ -58,7 +67,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: i
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches):
         own = list(text_shingles(batch["text"].to_pylist(), width))
         yield pa.RecordBatch.from_arrays(
             [pa.array([_set_id(x) for x in own], pa.int64()),
