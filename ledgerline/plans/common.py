@@ -63,10 +63,14 @@ def write_bill_date_quarantine(spark: SparkSession, records: DataFrame, job: str
     columns needed to find and identify bad records are read.
     """
     path = new_location(spark, f"{job}/quarantine")
-    bad = (
+    invalid_bill_records(records).write.parquet(path)
+    return path
+
+
+def invalid_bill_records(records: DataFrame) -> DataFrame:
+    """The non-tombstone records of a table or a stream without a valid billDate, each with the reason."""
+    return (
         with_bill_time(records.filter(F.col("value").isNotNull()))
         .filter(F.col("bill_day").isNull())
         .select("topic", "partition", "offset", "key", "bill_text", bill_date_problem(F.col("bill_text")).alias("reason"))
     )
-    bad.write.parquet(path)
-    return path

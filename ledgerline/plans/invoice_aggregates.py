@@ -9,13 +9,15 @@ scans of ``ledgerline.operators.ordered``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.invoice import amount_tier, is_real_number, line_amount, zero_if_null
 from ledgerline.operators.ordered import running_aggregate, sessions
 from ledgerline.operators.windows import late_flags, windowed, with_stream_time
-from ledgerline.plans.common import invoice_records, with_bill_time, write_bill_date_quarantine
+from ledgerline.plans.common import invoice_log, invoice_records, pruned_value, with_bill_time, write_bill_date_quarantine
+from ledgerline.session import new_location
+from ledgerline.sources.topics import RECORD_ID
 
 GLOBAL_KEY = "1"
 
@@ -62,14 +64,21 @@ def _per_unit(units, revenue):
     return F.when(units != 0, revenue / units)
 
 
-def revenue_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global units, revenue and revenue per unit (null when units sum to 0)."""
-    out = _global(
-        _live(spark, data_dir, fields=["quantite", "total"]),
+def _units_and_revenue() -> list[Column]:
+    return [
         F.sum(zero_if_null(F.col("value.quantite")).cast("long")).alias("units"),
         F.sum(zero_if_null(F.col("value.total"))).alias("revenue"),
-    )
-    return out.withColumn("per_unit", _per_unit(F.col("units"), F.col("revenue")))
+    ]
+
+
+def unit_totals(records: DataFrame) -> DataFrame:
+    """Units, revenue and revenue per unit of all ``records`` (a table or a stream) under key '1'."""
+    return _global(records, *_units_and_revenue()).withColumn("per_unit", _per_unit(F.col("units"), F.col("revenue")))
+
+
+def revenue_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global units, revenue and revenue per unit (null when units sum to 0)."""
+    return unit_totals(_live(spark, data_dir, fields=["quantite", "total"]))
 
 
 def _billed(spark: SparkSession, data_dir: str, job: str, *cols: str, fields: list[str]) -> DataFrame:
@@ -79,7 +88,8 @@ def _billed(spark: SparkSession, data_dir: str, job: str, *cols: str, fields: li
     return with_bill_time(recs.filter(F.col("value").isNotNull())).filter(F.col("event_time").isNotNull())
 
 
-def _revenue_windows(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
+def revenue_windows(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
+    """Revenue and records of a table or a stream per time window, under key '1'."""
     return windowed(
         df,
         ts,
@@ -92,32 +102,28 @@ def _revenue_windows(df: DataFrame, ts: str, size: str, slide: str | None = None
 
 def tumbling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second tumbling window of billing time."""
-    return _revenue_windows(_billed(spark, data_dir, "tumbling_revenue", fields=["total"]), "event_time", "15 seconds")
+    return revenue_windows(_billed(spark, data_dir, "tumbling_revenue", fields=["total"]), "event_time", "15 seconds")
 
 
 def hopping_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second window advancing every 3 seconds, on billing time."""
-    return _revenue_windows(_billed(spark, data_dir, "hopping_revenue", fields=["total"]), "event_time", "15 seconds", "3 seconds")
+    return revenue_windows(_billed(spark, data_dir, "hopping_revenue", fields=["total"]), "event_time", "15 seconds", "3 seconds")
+
+
+def unit_windows(records: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Records, units, revenue and revenue per unit of a table or a stream per window of billing time."""
+    out = windowed(records, "event_time", size, [F.count(F.lit(1)).alias("records"), *_units_and_revenue()], key=F.lit(GLOBAL_KEY))
+    return out.withColumn("per_unit", _per_unit(F.col("units"), F.col("revenue")))
 
 
 def tumbling_unit_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and revenue per unit per 10-second tumbling window of billing time."""
-    out = windowed(
-        _billed(spark, data_dir, "tumbling_unit_average", fields=["quantite", "total"]),
-        "event_time",
-        "10 seconds",
-        [
-            F.sum(zero_if_null(F.col("value.quantite")).cast("long")).alias("units"),
-            F.sum(zero_if_null(F.col("value.total"))).alias("revenue"),
-        ],
-        key=F.lit(GLOBAL_KEY),
-    )
-    return out.withColumn("per_unit", _per_unit(F.col("units"), F.col("revenue")))
+    return unit_windows(_billed(spark, data_dir, "tumbling_unit_average", fields=["quantite", "total"])).drop("records")
 
 
 def record_time_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global revenue per 15-second tumbling window of the record timestamp."""
-    return _revenue_windows(_live(spark, data_dir, "timestamp", fields=["total"]), "timestamp", "15 seconds")
+    return revenue_windows(_live(spark, data_dir, "timestamp", fields=["total"]), "timestamp", "15 seconds")
 
 
 SESSION_GAP_SECONDS = 15
@@ -162,6 +168,33 @@ def daily_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing day, invoices and revenue as first reported beside those that stand after all corrections and deletes.
+
+    An invoice's first and last version each count on their own billing day.
+    """
+    records = invoice_log(spark, data_dir).filter(F.col("key").isNotNull())
+    records = records.select("key", *RECORD_ID, pruned_value(["total", "orderLine.billDate"]).alias("value"))
+    version, order = F.struct(*RECORD_ID, "value"), F.struct("offset", "partition")
+    path = new_location(spark, "revenue_restatement/versions")
+    records.groupBy("key").agg(
+        F.min_by(version, F.when(F.col("value").isNotNull(), order)).alias("first"), F.max_by(version, order).alias("current")
+    ).write.parquet(path)
+    ends = spark.read.parquet(path)
+    states = ends.select("key", F.lit(True).alias("first"), F.col("first").alias("version")).unionByName(
+        ends.select("key", F.lit(False).alias("first"), F.col("current").alias("version"))
+    ).select("key", "first", "version.*")
+    write_bill_date_quarantine(spark, states.drop("first").distinct(), "revenue_restatement")
+    billed = with_bill_time(states.filter(F.col("value").isNotNull())).filter(F.col("bill_day").isNotNull())
+    total = zero_if_null(F.col("value.total"))
+    return billed.groupBy("bill_day").agg(
+        F.count_if("first").alias("first_invoices"),
+        F.sum(F.when(F.col("first"), total).otherwise(0.0)).alias("first_revenue"),
+        F.count_if(~F.col("first")).alias("current_invoices"),
+        F.sum(F.when(~F.col("first"), total).otherwise(0.0)).alias("current_revenue"),
+    )
+
+
 def tier_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and line amounts per billing day and amount tier."""
     recs = _billed(spark, data_dir, "tier_revenue_by_day", fields=AMOUNT_FIELDS).withColumn("amount", line_amount())
@@ -292,6 +325,21 @@ DAILY_PRODUCT_SQL = (
 FROM v WHERE value.orderLine.productId IS NOT NULL GROUP BY 1, 2"""
 )
 
+RESTATEMENT_SQL = """
+WITH l AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM invoice_log WHERE key IS NOT NULL),
+f AS (SELECT DISTINCT ON (key) key, value FROM l WHERE value IS NOT NULL ORDER BY key, "offset"),
+c AS (SELECT DISTINCT ON (key) key, value FROM l ORDER BY key, "offset" DESC),
+s AS (SELECT true AS is_first, value FROM f UNION ALL SELECT false, value FROM c WHERE value IS NOT NULL),
+d AS (SELECT is_first, coalesce(value.total, 0) AS total,
+             CASE WHEN regexp_full_match(value.orderLine.billDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                  THEN CAST(try_strptime(value.orderLine.billDate, '%d/%m/%Y') AS DATE) END AS bill_day FROM s)
+SELECT bill_day, count(*) FILTER (WHERE is_first) AS first_invoices,
+       sum(CASE WHEN is_first THEN total ELSE 0 END) AS first_revenue,
+       count(*) FILTER (WHERE NOT is_first) AS current_invoices,
+       sum(CASE WHEN is_first THEN 0 ELSE total END) AS current_revenue
+FROM d WHERE bill_day IS NOT NULL GROUP BY 1
+"""
+
 TIER_DAY_SQL = (
     _B
     + """, a AS (SELECT et, CAST(value.orderLine.numUnits AS DOUBLE) * value.orderLine.unitPrice AS amount FROM v)

@@ -54,13 +54,16 @@ def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_description_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice's product ID replaced by its catalog description, or the fallback text."""
-    recs = (
-        invoice_records(spark, data_dir, "key", "value", fields=["orderLine.productId"])
-        .filter(F.col("value").isNotNull())
-        .select("partition", "offset", "key", F.col("value.orderLine.productId").alias("productId"))
+    recs = invoice_records(spark, data_dir, "key", "value", fields=["orderLine.productId"])
+    return described(recs, read_table(spark, data_dir, "product_catalog"))
+
+
+def described(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The product ID and its catalog description, or the fallback text, for each invoice of a table or a stream."""
+    products = records.filter(F.col("value").isNotNull()).select(
+        "partition", "offset", "key", F.col("value.orderLine.productId").alias("productId")
     )
-    catalog = read_table(spark, data_dir, "product_catalog").select("productId", "description")
-    return enrich(recs, catalog, "productId").select(
+    return enrich(products, catalog.select("productId", "description"), "productId").select(
         "partition", "offset", "key", "productId", F.coalesce("description", F.lit(NO_MATCH_DESCRIPTION)).alias("description")
     )
 

@@ -13,14 +13,28 @@ tests) skip that shuffle.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+@dataclass(frozen=True)
+class Topic:
+    """Where a stream reads or writes a topic: a folder of files, or with ``format="kafka"`` a broker's topic.
+
+    ``options`` go to Spark's reader or writer, such as ``kafka.bootstrap.servers``.
+    """
+
+    location: str
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -73,22 +87,47 @@ def replay(
     return df.filter(cond)
 
 
+def broker_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """A broker's records, whose key and value are bytes, in the types of ``schema``: text from UTF-8, structs from JSON."""
+
+    def typed(column: T.StructField) -> Column:
+        if isinstance(column.dataType, T.StructType):
+            return F.from_json(F.col(column.name).cast("string"), column.dataType)
+        return F.col(column.name).cast(column.dataType)
+
+    return records.select(*[typed(c).alias(c.name) for c in schema.fields])
+
+
+def topic_writer(stream: DataFrame, target: str | Topic, value: str) -> DataStreamWriter:
+    """A writer of ``stream`` to a topic: all columns to files (exactly once), ``key`` and the ``value`` column to a broker
+    (at least once)."""
+    target = target if isinstance(target, Topic) else Topic(target)
+    if target.format == "kafka":
+        records = stream.select("key", F.col(value).alias("value"))
+        return records.writeStream.format("kafka").options(**target.options).option("topic", target.location)
+    return stream.writeStream.format(target.format).options(**target.options).option("path", target.location)
+
+
 def read_topic_stream(
     spark: SparkSession,
-    path: str,
+    source: str | Topic,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a landed topic as a stream of new Parquet files.
+    """Read a topic as a stream: new files of a folder, or a broker's records.
 
-    ``path`` is normally a folder that receives new files.  A single local file
-    is streamed by watching its folder for that file name.  With Kafka available
-    the same jobs take ``spark.readStream.format("kafka")`` instead; the columns
-    are the same.
+    A path is a ``Topic`` of Parquet files, normally a folder that receives new
+    ones.  A single local file is streamed by watching its folder for that file
+    name.  For a broker, ``maxOffsetsPerTrigger`` among the topic's options bounds a batch.
     """
-    reader = spark.readStream.schema(schema)
+    topic = source if isinstance(source, Topic) else Topic(source)
+    if topic.format == "kafka":
+        reader = spark.readStream.format("kafka").options(**{"startingOffsets": "earliest", **topic.options})
+        return broker_records(reader.option("subscribe", topic.location).load(), schema)
+    path = topic.location
+    reader = spark.readStream.format(topic.format).options(**topic.options).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)

@@ -30,6 +30,11 @@ class StreamLocations:
         root = new_location(spark, job)
         return cls(checkpoint=f"{root}/checkpoint", sink=f"{root}/sink")
 
+    @property
+    def rejected(self) -> StreamLocations:
+        """Where the job's quarantine is landed, by a query with a checkpoint of its own."""
+        return StreamLocations(checkpoint=f"{self.checkpoint}_rejected", sink=f"{self.sink}_rejected")
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (spills to local disk; a commit uploads only new files),
@@ -44,12 +49,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; the checkpoint lets a later run resume."""
+def run_available(writer, checkpoint: str) -> int:
+    """Process everything available now, then stop; the checkpoint lets a later run resume.
+
+    Returns how many rows were dropped because they came later than the watermark allows, as told by the
+    run's progress reports (Spark keeps those of the last ``spark.sql.streaming.numRecentProgressUpdates`` batches).
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:

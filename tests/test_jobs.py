@@ -43,6 +43,7 @@ WITH_SQL = [
     (A.late_data_grace, A.LATE_GRACE_SQL),
     (A.daily_revenue_by_product, A.DAILY_PRODUCT_SQL),
     (A.tier_revenue_by_day, A.TIER_DAY_SQL),
+    (A.revenue_restatement, A.RESTATEMENT_SQL),
     (A.running_global_revenue, A.RUNNING_REVENUE_SQL),
     (A.udaf_fold, A.PRODUCT_FOLD_SQL),
     (T.latest_invoice_table, T.LATEST_INVOICE_SQL),
