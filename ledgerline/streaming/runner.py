@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_location
@@ -89,8 +90,48 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_updates(spark: SparkSession, path: str, key_cols: list[str], schema: str) -> DataFrame:
-    """The current table behind update-mode batches: per key, the row of its latest batch."""
-    df = read_sink(spark, path, f"{schema}, batch_id int")
+    """The current table behind update-mode batches: per key, the row of its latest batch.
+
+    Reads the last snapshot that ``compact_updates`` has made, if any, and the batches after it.
+    """
+    return _latest(_updates(spark, path, schema), key_cols)
+
+
+def compact_updates(spark: SparkSession, path: str, key_cols: list[str], schema: str) -> None:
+    """Fold the update-mode batches landed at ``path`` into a new snapshot, so that reading the table stays cheap.
+
+    The newest batch may still be in writing and is left out.  A snapshot counts only once it is complete, so
+    a stopped compaction changes nothing and can be run again, also while the stream runs.  The folded
+    batches and older snapshots are no longer read; a retention rule of the storage may remove them.
+    """
+    updates = _updates(spark, path, schema)
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    last = _last_snapshot(spark, path)
+    if newest is None or newest - 1 <= (last.upto if last else -1):
+        return
+    folder = f"{path}_snapshots/{uuid4().hex}"
+    table = _latest(updates.filter(F.col("batch_id") < newest), key_cols)
+    table.withColumn("batch_id", F.lit(newest - 1)).write.parquet(folder)
+    done = spark.createDataFrame([(newest - 1, folder)], _SNAPSHOTS)
+    done.coalesce(1).write.mode("append").parquet(f"{path}_compacted")
+
+
+_SNAPSHOTS = "upto int, folder string"
+
+
+def _last_snapshot(spark: SparkSession, path: str) -> Row | None:
+    """The last complete snapshot: its folder and the last batch that it holds."""
+    return read_sink(spark, f"{path}_compacted", _SNAPSHOTS).agg(F.max(F.struct("upto", "folder"))).first()[0]
+
+
+def _updates(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    batches, last = read_sink(spark, path, f"{schema}, batch_id int"), _last_snapshot(spark, path)
+    if last is None:
+        return batches
+    return batches.filter(F.col("batch_id") > last.upto).unionByName(spark.read.parquet(last.folder))
+
+
+def _latest(df: DataFrame, key_cols: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in (*key_cols, "batch_id")]
     return (
         df.groupBy(*key_cols)

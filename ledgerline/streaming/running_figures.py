@@ -84,12 +84,14 @@ def unit_average_stream(
     """
     use_rocksdb_state(spark)
     raw = dedup_records(read_topic_stream(spark, source, RAW_TOPIC, max_files_per_trigger))
-    parsed = classify_and_parse(raw, "value").filter(~F.col("tombstone"))
-    checked = parsed.withColumn("reason", F.coalesce("reason", bill_date_problem(F.col("billDate"))))
-    rejected = checked.filter(F.col("reason").isNotNull()).withColumn("raw", F.col("value")).withColumn("key", text_key())
-    run_available(
-        rejected.select(*QUARANTINE_COLUMNS).writeStream.foreachBatch(batch_writer(locs.rejected.sink)), locs.rejected.checkpoint
+    row = F.struct(
+        "partition", "offset", text_key().alias("key"), F.col("value").alias("raw"), "tombstone", "quantite", "total", "billDate",
+        F.coalesce("reason", bill_date_problem(F.col("billDate"))).alias("reason"),
     )
+    # Filters on a generator's output stay above it; below, each of them would repeat the whole parse.
+    checked = classify_and_parse(raw, "value").select(F.inline_outer(F.array(row))).filter(~F.col("tombstone"))
+    rejected = checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    run_available(rejected.writeStream.foreachBatch(batch_writer(locs.rejected.sink)), locs.rejected.checkpoint)
     invoices = checked.filter(F.col("reason").isNull()).select(
         F.struct("quantite", "total", F.struct("billDate").alias("orderLine")).alias("value")
     )
