@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from ledgerline.llm.bit_table import BitTable
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import text_shingles
-from ledgerline.llm.minhash import MinHasher
+from ledgerline.llm.minhash import MinHasher, first_places
 from ledgerline.llm.storage import stored
 from ledgerline.session import checkpoint_root
 
@@ -29,16 +30,30 @@ LINK_PERCENT = 75
 BANDS, ROWS = 48, 3
 #: Sketch bits that may differ: a pair of similarity 0.75 has more in 3e-12 of all cases.
 SKETCH_WORDS, SKETCH_DIFFERENCE = 3, 62
+#: Longs of the outline that takes the sketch's place where texts are short.
+OUTLINE_WORDS = 6
 #: Longs that mark how a point differs from its pivot.
 MARK_WORDS = 4
 #: Texts whose shingles are held at once.
 BATCH_ROWS = 500
 
 
-def _set_id(hashes: np.ndarray) -> int:
-    """One long for a set: equal sets have equal ids, others differ but for a 64-bit collision."""
-    folded = np.bitwise_xor.reduce(hashes * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(len(hashes))
-    return int((hashes.sum(dtype=np.uint64) ^ folded).view(np.int64))
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """One long for each set, none of them empty: equal sets have equal ids, others differ but for a 64-bit collision."""
+    if not sets:
+        return np.zeros(0, np.int64)
+    flat, starts = np.concatenate(sets), first_places(sets)
+    folded = np.bitwise_xor.reduceat(flat * np.uint64(0xD6E8FEB86659FD93), starts) ^ np.array([len(x) for x in sets], np.uint64)
+    return (np.add.reduceat(flat, starts) ^ folded).view(np.int64)
+
+
+def _outlines(sets: list[np.ndarray]) -> np.ndarray:
+    """Bits that stand for the values of each set; different values may share a bit."""
+    bits = np.zeros((len(sets), 64 * OUTLINE_WORDS), np.uint8)
+    if sets:
+        places = (np.concatenate(sets) >> np.uint64(32)) % np.uint64(64 * OUTLINE_WORDS)
+        bits[np.repeat(np.arange(len(sets)), [len(x) for x in sets]), places] = 1
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,31 +63,30 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_ROWS)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    hasher = MinHasher(bands, rows, SKETCH_WORDS)
+def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int, short: bool) -> Iterator[pa.RecordBatch]:
+    hasher = MinHasher(bands, rows, 0 if short else SKETCH_WORDS)
     for batch in _small(batches):
         own = list(text_shingles(batch["text"].to_pylist(), width))
         sizes = np.array([len(x) for x in own], np.int64)
         filled = [x for x in own if len(x)]
-        low = np.stack([hasher.minima(x) for x in filled]) if filled else np.zeros((0, len(hasher.flip)), np.uint32)
+        low = hasher.minima(filled)
         # Texts without words take nulls.
         place = pa.array(np.where(sizes > 0, np.cumsum(sizes > 0) - 1, 0), mask=sizes == 0)
         longs = pa.list_(pa.int64())
-        points = pa.array([_set_id(x) for x in filled], pa.int64())
-        sketches, keys = pa.array(list(hasher.sketch(low)), longs), pa.array(list(hasher.keys(low)), longs)
+        sketches = pa.array(list(_outlines(filled) if short else hasher.sketch(low)), longs)
+        points, keys = pa.array(_set_ids(filled)), pa.array(list(hasher.keys(low)), longs)
+        carried = [name for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_id"], points.take(place), pa.array(sizes), sketches.take(place), keys.take(place)],
-            ["doc_id", "text_id", "point", "n_shingles", "sketch", "bands"],
+            [*(batch[name] for name in carried), points.take(place), pa.array(sizes), sketches.take(place), keys.take(place)],
+            [*carried, "point", "n_shingles", "sketch", "bands"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in _small(batches):
-        own = list(text_shingles(batch["text"].to_pylist(), width))
+        own = [x for x in text_shingles(batch["text"].to_pylist(), width) if len(x)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([_set_id(x) for x in own], pa.int64()),
-             pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))],
-            ["point", "shingles"],
+            [pa.array(_set_ids(own)), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["point", "shingles"]
         )
 
 
@@ -121,34 +135,51 @@ def _reachable(x: str, y: str) -> F.Column:
     return F.coalesce((col(x, "home") != col(y, "home")) | _linked(most, col(x, "size_a"), col(y, "size_a")), F.lit(True))
 
 
-def _alike(x: str, y: str) -> F.Column:
-    """Whether sizes and sketches leave room for a link."""
+def _alike(x: str, y: str, short: bool) -> F.Column:
+    """Whether sizes and sketches leave room for a link; outlines rule out no link at all."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    differing = sum(
-        (F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_WORDS)),
-        F.lit(0),
-    )
-    return (F.least(a, b) * 100 >= F.greatest(a, b) * LINK_PERCENT) & (differing <= SKETCH_DIFFERENCE)
+    bits = lambda of, words: sum((F.bit_count(of(F.col(f"{x}.sketch")[i], F.col(f"{y}.sketch")[i])) for i in range(words)), F.lit(0))
+    near = F.least(a, b) * 100 >= F.greatest(a, b) * LINK_PERCENT
+    if short:
+        alone_a = bits(lambda p, q: p.bitwiseAND(F.bitwise_not(q)), OUTLINE_WORDS)
+        alone_b = bits(lambda p, q: q.bitwiseAND(F.bitwise_not(p)), OUTLINE_WORDS)
+        return near & _linked(F.least(a - alone_a, b - alone_b), a, b)
+    return near & (bits(lambda p, q: p.bitwiseXOR(q), SKETCH_WORDS) <= SKETCH_DIFFERENCE)
 
 
-def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def jaccard_components(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text, ...).
 
-    A document is the set of its distinct runs of ``width`` words, ASCII capitals taken as small
+    A document is the set of its distinct runs of five words, ASCII capitals taken as small
     letters; a shorter text is one run.  Documents are linked when the Jaccard similarity of their
     sets is at least 0.75, and ``component_id`` is the smallest doc_id that links lead to.  Null,
     empty and blank texts have no shingles and stand alone.  Repeated rows are kept, each with its
     group; a null doc_id never names a group that has another id.  Other columns are ignored.
+    """
+    placed = linked_texts(documents.select(F.col("doc_id").cast("long"), "text"))
+    named = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
+    return placed.join(named, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+    )
 
-    With fewer ``bands`` of ``rows`` values the work shrinks, and so does the chance that a pair meets,
-    1 - (1 - s**rows)**bands at similarity s.
+
+def linked_texts(
+    documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS, short: bool = False
+) -> DataFrame:
+    """``documents`` (text, ...) without the text, with its ``n_shingles`` and the ``group`` that links lead to.
+
+    Groups are longs without a meaning of their own, null for texts without words.  With fewer
+    ``bands`` of ``rows`` values the work shrinks, and so does the chance that a pair meets,
+    1 - (1 - s**rows)**bands at similarity s.  ``short`` suits texts of up to some 200 words: the bits
+    of their shingles rule pairs out sooner than a sketch.  Any text gets the same result either way.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
-    profiles = texts.mapInArrow(
-        lambda batches: _profiles(batches, width, bands, rows),
-        "doc_id long, text_id long, point long, n_shingles long, sketch array<long>, bands array<long>",
-    ).checkpoint()
+    carried = documents.drop("text").columns
+    texts = documents.withColumn("text_id", F.xxhash64("text"))
+    longs = ArrayType(LongType())
+    schema = StructType(texts.drop("text").schema.fields).add("point", LongType()).add("n_shingles", LongType())
+    schema = schema.add("sketch", longs).add("bands", longs)
+    profiles = texts.mapInArrow(lambda batches: _profiles(batches, width, bands, rows, short), schema).checkpoint()
     points = (
         profiles.where("point is not null")
         .groupBy("point", "n_shingles")
@@ -173,7 +204,7 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands:
     close = (
         spokes.join(sketches.alias("p"), F.col("a") == F.col("p.point"))
         .join(sketches.alias("q"), F.col("b") == F.col("q.point"))
-        .where(_alike("p", "q"))
+        .where(_alike("p", "q", short))
         .select("a", "b", "meetings")
         .checkpoint()
     )
@@ -182,18 +213,14 @@ def jaccard_components(documents: DataFrame, width: int = SHINGLE_WORDS, bands:
     measured = measured.unionByName(_measured(_second_meetings(measured), sets)).checkpoint()
     links = _links(measured)
 
-    apart = _apart(spokes, sketches, measured, connected_components(links)).checkpoint()
+    apart = _apart(spokes, sketches, measured, connected_components(links), short).checkpoint()
     unread = _point_sets(texts, described, apart, width, sets)
     groups = connected_components(links.unionByName(_links(_measured(apart, sets.unionByName(unread)))))
 
-    placed = (
-        profiles.select("doc_id", "n_shingles", "point")
+    return (
+        profiles.select(*carried, "n_shingles", "point")
         .join(groups, F.col("point") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "point").alias("group"))
-    )
-    named = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return placed.join(named, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+        .select(*carried, "n_shingles", F.coalesce("component", "point").alias("group"))
     )
 
 
@@ -223,7 +250,7 @@ def _point_sets(texts: DataFrame, described: DataFrame, pairs: DataFrame, width:
     return stored(found.mapInArrow(lambda batches: _sets(batches, width), "point long, shingles array<long>"), "shingle_sets")
 
 
-def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: DataFrame) -> DataFrame:
+def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: DataFrame, short: bool) -> DataFrame:
     """Pairs (a, b) that meet at one pivot and may be linked although their groups are still apart."""
     homes = _busiest(measured, "shared", "size_a", "size_b", "own", "lacking").drop("meetings")
     group = lambda point: found.select(F.col("node").alias(point), F.col("component").alias(f"group_{point}"))
@@ -241,7 +268,7 @@ def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: D
     once = ~F.col("q.outside") | (F.col("p.point") < F.col("q.point"))
     return (
         rows.where("outside").alias("p")
-        .join(rows.alias("q"), (F.col("p.b") == F.col("q.b")) & (F.col("p.group") != F.col("q.group")) & once & _alike("p", "q") & _reachable("p", "q"))
+        .join(rows.alias("q"), (F.col("p.b") == F.col("q.b")) & (F.col("p.group") != F.col("q.group")) & once & _alike("p", "q", short) & _reachable("p", "q"))
         .select(F.col("p.point").alias("a"), F.col("q.point").alias("b"))
         .distinct()
     )

@@ -6,8 +6,10 @@ import numpy as np
 
 from ledgerline.llm.hashing import mix
 
-#: Values computed at once for very long texts.
-_BLOCK = 1 << 15
+
+def first_places(sets: list[np.ndarray]) -> np.ndarray:
+    """Where each of several arrays starts once they are joined."""
+    return np.cumsum([0] + [len(x) for x in sets[:-1]])
 
 
 class MinHasher:
@@ -22,25 +24,26 @@ class MinHasher:
         self.bands, self.rows, self.words = bands, rows, words
         count = max(bands * rows, 64 * words)
         drawn = mix(np.arange(2 * count, dtype=np.uint64), 7).astype(np.uint32)
-        self.flip, self.factor = drawn[:count, None], drawn[count:, None] | np.uint32(1)
-
-    def minima(self, hashes: np.ndarray) -> np.ndarray:
-        low = hashes.astype(np.uint32)
-        lowest = np.full(len(self.flip), 0xFFFFFFFF, np.uint32)
-        for at in range(0, len(low), _BLOCK):
-            part = (low[None, at : at + _BLOCK] ^ self.flip) * self.factor
-            np.minimum(lowest, part.min(axis=1), out=lowest)
+        self.flip, self.factor = drawn[:count], drawn[count:] | np.uint32(1)
+
+    def minima(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row of least values for every set; no set may be empty."""
+        lowest = np.zeros((len(sets), len(self.flip)), np.uint32)
+        if sets:
+            low, starts = np.concatenate(sets).astype(np.uint32), first_places(sets)
+            for i, (flip, factor) in enumerate(zip(self.flip, self.factor)):
+                lowest[:, i] = np.minimum.reduceat((low ^ flip) * factor, starts)
         return lowest
 
     def keys(self, minima: np.ndarray) -> np.ndarray:
-        """Band keys of one set's minima, or of each row of several sets'."""
-        rows = minima[..., : self.bands * self.rows].reshape(*minima.shape[:-1], self.bands, self.rows).astype(np.uint64)
+        """Band keys of each row of minima."""
+        rows = minima[:, : self.bands * self.rows].reshape(len(minima), self.bands, self.rows).astype(np.uint64)
         key = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), rows.shape[:-1])
         for i in range(self.rows):
             key = mix(key ^ rows[..., i], i)
         return key.view(np.int64)
 
     def sketch(self, minima: np.ndarray) -> np.ndarray:
-        """Sketch of one set's minima, or of each row of several sets'."""
-        spread = mix(minima[..., : 64 * self.words].astype(np.uint64), 3)
+        """Sketch of each row of minima."""
+        spread = mix(minima[:, : 64 * self.words].astype(np.uint64), 3)
         return np.packbits((spread & np.uint64(1)).astype(np.uint8), axis=-1).view(np.int64)

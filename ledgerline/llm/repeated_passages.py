@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashing import mix, shingles, text_word_hashes
-from ledgerline.llm.jaccard_join import jaccard_components
+from ledgerline.llm.jaccard_join import linked_texts
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import words_of
 
@@ -84,11 +84,8 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     """
     lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.withColumn("words", F.size(words_of(F.col("text")))).where(F.col("words") >= PARAGRAPH_WORDS)
-    named = lines.select(F.xxhash64("text").alias("doc_id"), "text")
-    groups = jaccard_components(named, bands=BANDS, rows=ROWS).select(F.col("doc_id").alias("name"), "component_id").distinct()
-    placed = lines.select("doc_id", "line", "words", F.xxhash64("text").alias("name")).join(groups, "name").drop("name")
-    placed = stored(placed, "paragraph_groups")
-    return placed.join(_shared(placed, "component_id"), "component_id").drop("component_id")
+    placed = stored(linked_texts(lines, bands=BANDS, rows=ROWS, short=True), "paragraph_groups")
+    return placed.join(_shared(placed, "group"), "group").select("doc_id", "line", "words", "first_doc")
 
 
 def repeated_text(documents: DataFrame) -> DataFrame:
