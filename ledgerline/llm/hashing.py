@@ -69,14 +69,14 @@ def text_word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield from np.split(hashes, bounds[1:-1])
 
 
-def text_shingles(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
-    """The distinct ``shingles`` of every text, sorted, in the texts' order."""
+def text_shingles(texts: list[str | None], width: int, least_words: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Every text's number of words and distinct ``shingles``, sorted; texts below ``least_words`` have no shingles."""
     for hashes, bounds in _stretches(texts):
         runs = shingles(hashes, width)
         for start, end in zip(bounds, bounds[1:]):
             # Runs that reach into the next text are left out.
             own = runs[start : end - width + 1] if end - start >= width else shingles(hashes[start:end], width)
-            yield np.unique(own)
+            yield int(end - start), np.unique(own) if end - start >= least_words else own[:0]
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:

@@ -63,10 +63,16 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_ROWS)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int, short: bool) -> Iterator[pa.RecordBatch]:
+def _read(batch: pa.RecordBatch, width: int, least_words: int = 1) -> tuple[list[int], list[np.ndarray]]:
+    """The number of words and the shingle set of each text."""
+    found = list(text_shingles(batch["text"].to_pylist(), width, least_words))
+    return [words for words, _ in found], [own for _, own in found]
+
+
+def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int, short: bool, least_words: int) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(bands, rows, 0 if short else SKETCH_WORDS)
     for batch in _small(batches):
-        own = list(text_shingles(batch["text"].to_pylist(), width))
+        words, own = _read(batch, width, least_words)
         sizes = np.array([len(x) for x in own], np.int64)
         filled = [x for x in own if len(x)]
         low = hasher.minima(filled)
@@ -77,14 +83,14 @@ def _profiles(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: i
         points, keys = pa.array(_set_ids(filled)), pa.array(list(hasher.keys(low)), longs)
         carried = [name for name in batch.schema.names if name != "text"]
         yield pa.RecordBatch.from_arrays(
-            [*(batch[name] for name in carried), points.take(place), pa.array(sizes), sketches.take(place), keys.take(place)],
-            [*carried, "point", "n_shingles", "sketch", "bands"],
+            [*(batch[name] for name in carried), points.take(place), pa.array(words, pa.int64()), pa.array(sizes), sketches.take(place), keys.take(place)],
+            [*carried, "point", "n_words", "n_shingles", "sketch", "bands"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in _small(batches):
-        own = [x for x in text_shingles(batch["text"].to_pylist(), width) if len(x)]
+        own = [x for x in _read(batch, width)[1] if len(x)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(_set_ids(own)), pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["point", "shingles"]
         )
@@ -164,11 +170,11 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 
 
 def linked_texts(
-    documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS, short: bool = False
+    documents: DataFrame, width: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS, short: bool = False, least_words: int = 1
 ) -> DataFrame:
-    """``documents`` (text, ...) without the text, with its ``n_shingles`` and the ``group`` that links lead to.
+    """``documents`` (text, ...) without the text, with its ``n_words``, ``n_shingles`` and the ``group`` that links lead to.
 
-    Groups are longs without a meaning of their own, null for texts without words.  With fewer
+    Groups are longs without a meaning of their own, null for texts of fewer than ``least_words``.  With fewer
     ``bands`` of ``rows`` values the work shrinks, and so does the chance that a pair meets,
     1 - (1 - s**rows)**bands at similarity s.  ``short`` suits texts of up to some 200 words: the bits
     of their shingles rule pairs out sooner than a sketch.  Any text gets the same result either way.
@@ -177,9 +183,10 @@ def linked_texts(
     carried = documents.drop("text").columns
     texts = documents.withColumn("text_id", F.xxhash64("text"))
     longs = ArrayType(LongType())
-    schema = StructType(texts.drop("text").schema.fields).add("point", LongType()).add("n_shingles", LongType())
+    schema = StructType(texts.drop("text").schema.fields).add("point", LongType())
+    schema = schema.add("n_words", LongType()).add("n_shingles", LongType())
     schema = schema.add("sketch", longs).add("bands", longs)
-    profiles = texts.mapInArrow(lambda batches: _profiles(batches, width, bands, rows, short), schema).checkpoint()
+    profiles = texts.mapInArrow(lambda batches: _profiles(batches, width, bands, rows, short, least_words), schema).checkpoint()
     points = (
         profiles.where("point is not null")
         .groupBy("point", "n_shingles")
@@ -218,9 +225,9 @@ def linked_texts(
     groups = connected_components(links.unionByName(_links(_measured(apart, sets.unionByName(unread)))))
 
     return (
-        profiles.select(*carried, "n_shingles", "point")
+        profiles.select(*carried, "n_words", "n_shingles", "point")
         .join(groups, F.col("point") == F.col("node"), "left")
-        .select(*carried, "n_shingles", F.coalesce("component", "point").alias("group"))
+        .select(*carried, "n_words", "n_shingles", F.coalesce("component", "point").alias("group"))
     )
 
 

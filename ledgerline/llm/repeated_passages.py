@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import mix, shingles, text_word_hashes
+from ledgerline.llm.hashing import mix, text_word_hashes
 from ledgerline.llm.jaccard_join import linked_texts
 from ledgerline.llm.storage import stored
-from ledgerline.llm.words import words_of
 
 #: Words of a paragraph that is compared, and of a stretch.
 PARAGRAPH_WORDS, STRETCH_WORDS = 20, 20
@@ -32,8 +31,10 @@ def stretch_starts(words: np.ndarray) -> np.ndarray:
     if len(words) < STRETCH_WORDS:
         return np.zeros(0, np.int64)
     pairs = mix(words[:-1] ^ mix(words[1:], 2), 5)
-    wide = np.pad(pairs, REACH, constant_values=np.uint64(2**64 - 1))
-    least = np.lib.stride_tricks.sliding_window_view(wide, 2 * REACH + 1).min(axis=1)
+    least = pairs.copy()
+    for away in range(1, REACH + 1):
+        np.minimum(least[away:], pairs[:-away], out=least[away:])
+        np.minimum(least[:-away], pairs[away:], out=least[:-away])
     starts = np.flatnonzero(least == pairs)
     return starts[starts <= len(words) - STRETCH_WORDS]
 
@@ -44,8 +45,11 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words in enumerate(text_word_hashes(batch["text"].to_pylist())):
             starts = stretch_starts(words)
             if len(starts):
+                runs = np.zeros(len(starts), np.uint64)
+                for i in range(STRETCH_WORDS):
+                    runs = mix(runs ^ words[starts + i], STRETCH_WORDS)
                 # A text that repeats a stretch itself has it once.
-                own, first = np.unique(shingles(words, STRETCH_WORDS)[starts], return_index=True)
+                own, first = np.unique(runs, return_index=True)
                 rows.append(np.full(len(own), row))
                 firsts.append(starts[first])
                 keys.append(own.view(np.int64))
@@ -83,9 +87,11 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     others; ``first_doc`` is the smallest doc_id of the group.
     """
     lines = documents.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("words", F.size(words_of(F.col("text")))).where(F.col("words") >= PARAGRAPH_WORDS)
-    placed = stored(linked_texts(lines, bands=BANDS, rows=ROWS, short=True), "paragraph_groups")
-    return placed.join(_shared(placed, "group"), "group").select("doc_id", "line", "words", "first_doc")
+    # So many words have at least so many characters; counting the words is left to the hashing.
+    lines = lines.where(F.length("text") >= 2 * PARAGRAPH_WORDS - 1)
+    linked = linked_texts(lines, bands=BANDS, rows=ROWS, short=True, least_words=PARAGRAPH_WORDS)
+    placed = stored(linked.where("group is not null"), "paragraph_groups")
+    return placed.join(_shared(placed, "group"), "group").select("doc_id", "line", F.col("n_words").cast("int").alias("words"), "first_doc")
 
 
 def repeated_text(documents: DataFrame) -> DataFrame:
