@@ -218,11 +218,13 @@ def linked_texts(
     sets = _point_sets(texts, described, close, width)
     measured = _measured(close, sets).checkpoint()
     measured = measured.unionByName(_measured(_second_meetings(measured), sets)).checkpoint()
-    links = _links(measured)
+    found = connected_components(_links(measured))
 
-    apart = _apart(spokes, sketches, measured, connected_components(links), short).checkpoint()
+    apart = _apart(spokes, sketches, measured, found, short).checkpoint()
     unread = _point_sets(texts, described, apart, width, sets)
-    groups = connected_components(links.unionByName(_links(_measured(apart, sets.unionByName(unread)))))
+    # The groups found so far stand for their links.
+    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(joined.unionByName(_links(_measured(apart, sets.unionByName(unread)))))
 
     return (
         profiles.select(*carried, "n_words", "n_shingles", "point")
