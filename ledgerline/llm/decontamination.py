@@ -37,13 +37,14 @@ def _seeds(hashes: Column) -> Column:
     return F.concat(*(of(i, mask) for i, mask in enumerate(MASKS)))
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(doc_id, item_id, equal_share) for documents (doc_id, text) that hold a passage of an item (item_id, text).
 
     Around a shared seed, at least 70 % of the item's words must stand in the document at the same
     distance; ``equal_share`` is the best such share.  Capitals count as small letters.  Items and
     documents shorter than a mask (10 words), empty or null, hold no seed and are not found.  Rows that repeat a
     doc_id or an item_id share one result row; a null id is an id of its own.  Other columns are ignored.
+    With other ``names``, these columns tell documents apart and stand in the result in place of doc_id.
     """
     span = max(map(len, MASKS))
     hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
@@ -62,7 +63,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             ),
         )
 
-    seeds = documents.select("doc_id", F.inline(with_value(words_of(F.lower("text")), candidates)))
+    seeds = documents.select(*names, F.inline(with_value(words_of(F.lower("text")), candidates)))
     if items.count() <= BROADCAST_SEEDS:
         items = F.broadcast(items)
     before = F.least(F.lit(AROUND), "at", "item_at")
@@ -71,17 +72,22 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     equal = F.size(F.filter(F.zip_with(other, F.slice(own, F.lit(1), F.size(other)), lambda x, y: x == y), lambda same: same))
     return (
         seeds.join(items, "seed")
-        .select("doc_id", "item_id", (equal / F.size(other)).alias("equal_share"))
+        .select(*names, "item_id", (equal / F.size(other)).alias("equal_share"))
         .where(F.col("equal_share") >= LEAST_EQUAL)
-        .groupBy("doc_id", "item_id")
+        .groupBy(*names, "item_id")
         .agg(F.max("equal_share").alias("equal_share"))
     )
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, in all their columns."""
-    leaked = stored(benchmark_overlaps(documents, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "leaked_documents")
-    return documents.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    """The documents that hold no passage of the benchmark, in all their columns.
+
+    Rows that share a doc_id, or have none, are judged each by its own text.
+    """
+    keyed = documents.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("text_key"))
+    leaked = stored(benchmark_overlaps(keyed, benchmark, ("id", "text_key")).select("id", "text_key").distinct(), "leaked_documents")
+    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_key"))
+    return documents.join(leaked, same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,14 +286,17 @@ def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: D
 def one_per_group(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of every group of near copies, the one with the smallest doc_id, in all columns.
 
-    Rows that repeat a kept document's id and text are merged.  Rows without an id stay unless a
-    document with one is in their group.
+    A document is a doc_id with its text, so rows that share an id, or have none, are judged each by its own
+    text; rows without an id come last.  Rows that repeat a kept document's id and text are merged.
     """
-    groups = stored(jaccard_components(documents), "document_groups")
-    named = groups.select(F.col("doc_id").alias("id"), "component_id")
-    copies = stored(named.where("not id <=> component_id").distinct(), "near_copies")
-    repeats = stored(named.where("id <=> component_id").groupBy("id").count().where("count > 1"), "repeated_ids")
-    same = documents["doc_id"].eqNullSafe(F.col("id"))
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    placed = stored(linked_texts(keyed).select(F.col("doc_id").alias("id"), "text_key", "group"), "document_groups")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    firsts = placed.where("group is not null").groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
+    others = placed.join(firsts.where("rows > 1"), "group").where(order != F.col("first"))
+    copies = stored(others.select("id", "text_key").distinct(), "near_copies")
+    repeats = stored(placed.groupBy("id", "text_key").count().where("count > 1"), "repeated_documents")
+    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_key"))
     kept = documents.join(copies, same, "left_anti")
     repeated = kept.join(repeats, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.join(repeats, same, "left_anti").unionByName(repeated)

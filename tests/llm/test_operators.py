@@ -17,6 +17,7 @@ from ledgerline.llm import (
     repeated_passages,
     source_mix,
 )
+from ledgerline.llm.jaccard_join import one_per_group
 
 DRAW = random.Random(4)
 VOCABULARY = ["".join(DRAW.choices("abcdefghilmnoprstu", k=DRAW.randrange(2, 9))) for _ in range(900)]
@@ -105,6 +106,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, odd, empty):
     assert decontamination.benchmark_overlaps(empty, benchmark).count() == 0
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
+    copied, item, *unique = (prose(60) for _ in range(6))
+    rows = [(1, copied), (None, copied), (None, unique[0]), (2, unique[1]), (2, copied), (3, unique[2]), (3, unique[2]), (None, unique[3]), (None, unique[3])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in one_per_group(documents).collect())
+    assert kept == sorted([(1, copied), (0, unique[0]), (2, unique[1]), (3, unique[2]), (0, unique[3])])
+    leaks = [(None, f"{unique[0]} {item}"), (None, unique[1]), (4, item), (4, unique[2])]
+    clean = decontamination.without_benchmark(spark.createDataFrame(leaks, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == [(0, unique[1]), (4, unique[2])]
+
+
 def test_repeated_passages_inside_other_text(spark, empty, odd):
     passage, paragraph = prose(55), prose(60).split()
     edited = " ".join(["changed", *paragraph[1:]])
