@@ -35,6 +35,8 @@ _NOISE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal "
     "nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Names that tell what an element has beside or below it, such as has-sidebar or comments-open, not what it is.
+_STATE = re.compile(r"(?:has|with|without|no)[-_]\S*|\S*[-_](?:open|closed)")
 
 
 @dataclass
@@ -44,10 +46,16 @@ class Block:
     linked: int
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's part of a path, and whether it is noise."""
+def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    """An element's part of a path, and whether it is noise.
+
+    The page, its main part and its articles are no noise whatever their names; only an article inside
+    another one can be, as readers' comments are.
+    """
     names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    noise = tag in _NOISE_ELEMENTS or not _NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    telling = " ".join(name for name in names.split() if not _STATE.fullmatch(name))
+    named = not _NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", telling))
+    noise = tag in _NOISE_ELEMENTS or named and tag not in ("html", "body", "main") and (tag != "article" or in_article)
     return ".".join([tag, *sorted(set(re.sub(r"[0-9]+", "", names).split()))]), noise
 
 
@@ -89,7 +97,7 @@ def blocks(html: str) -> list[Block]:
                 if place is not None:
                     del stack[place:]
             elif tag in _CONTAINERS or tag in _NOISE_ELEMENTS:
-                stack.append((tag, *_step(tag, mark[3] or "")))
+                stack.append((tag, *_step(tag, mark[3] or "", any(open_tag == "article" for open_tag, *_ in stack))))
     end_block()
     return found
 

@@ -144,6 +144,15 @@ def test_main_text_without_what_surrounds_it():
     assert page_text.main_text(html, None) == "Title & more\n\nFirst part here\n\nSecond <b>"
 
 
+@pytest.mark.parametrize("page", [
+    "<html class=no-sidebar><body class='page has-sidebar'><article class='post comment-open'>{}</article></body></html>",
+    "<body class=sidebar><main id=widget><div class='wrap with-sidebar'>{}</div></main></body>",
+    "<body><article class=related>{}<article class=comment>Nice!</article></article></body>",
+])
+def test_names_of_the_page_and_its_article_hide_no_text(page):
+    assert page_text.main_text(page.format("<h1>Title</h1><p>First part"), None) == "Title\n\nFirst part"
+
+
 def test_held_out_accuracy(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet")
