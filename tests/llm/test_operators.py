@@ -153,6 +153,20 @@ def test_names_of_the_page_and_its_article_hide_no_text(page):
     assert page_text.main_text(page.format("<h1>Title</h1><p>First part"), None) == "Title\n\nFirst part"
 
 
+def test_an_article_split_over_containers_is_whole(spark):
+    about = prose(40)
+    pages, wanted = [], []
+    for i in range(4):
+        first, second, third = prose(80), prose(60), prose(30)
+        inner = f"<div class=entry-content><p>{first}</div><div class='more [&>p]:m'><p>{second}</div><p>{third}"
+        menu = f"<div class=top>Site</div><div class=links><a href=x>{prose(20)}</a></div><div class=about>{about}</div>"
+        pages += [(2 * i, "http://a/", f"<body>{menu}<article><header class=entry-header><h1>Title</h1></header>{inner}</article></body>"),
+                  (2 * i + 1, "http://b/", f"<body>{menu}<div class=post><h1>Title</h1>{inner}</div></body>")]
+        wanted += [f"Title\n\n{first}\n\n{second}\n\n{third}"] * 2
+    got = page_text.with_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == wanted
+
+
 def test_held_out_accuracy(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet")
