@@ -129,6 +129,15 @@ def test_repeated_passages_inside_other_text(spark, empty, odd):
     repeated_passages.repeated_text(odd).collect()
 
 
+def test_a_line_repeated_in_one_document_names_the_first_one(spark):
+    line, other = prose(22), prose(30)
+    rows = [(7, f"{other}\n{line}\n{prose(25)}\n{line}\n{line}"), (8, prose(60)), (9, other), (9, other)]
+    got = {r.doc_id: r for r in repeated_passages.repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [(p.line, p.first_doc, p.first_place) for p in r.paragraphs] for i, r in got.items()} == {
+        7: [(0, 7, 0), (1, 7, 1), (3, 7, 1), (4, 7, 1)], 9: [(0, 7, 0)],
+    }
+
+
 def test_personal_data_next_to_each_other():
     text = "call +1 (269) 555-3296 4539578763621486 now, or a.b@mail.example.com. 10.0.0.256 10.0.0.25"
     found = personal_data.find_spans([text], personal_data.default_field())[0]
