@@ -48,11 +48,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs = np.zeros(len(starts), np.uint64)
                 for i in range(STRETCH_WORDS):
                     runs = mix(runs ^ words[starts + i], STRETCH_WORDS)
-                # A text that repeats a stretch itself has it once.
-                own, first = np.unique(runs, return_index=True)
-                rows.append(np.full(len(own), row))
-                firsts.append(starts[first])
-                keys.append(own.view(np.int64))
+                rows.append(np.full(len(starts), row))
+                firsts.append(starts)
+                keys.append(runs.view(np.int64))
         join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"].take(pa.array(join(rows))), pa.array(join(firsts).astype(np.int32)), pa.array(join(keys))],
@@ -72,7 +70,8 @@ def _shared(rows: DataFrame, key: str, place: str) -> DataFrame:
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """(doc_id, first_word, words, first_doc, first_place) for stretches of 20 words that stand in several places of documents (doc_id, text).
 
-    ``first_doc`` is the smallest doc_id with the stretch, ``first_place`` its first word there.  A passage of 50 words that is repeated word for word
+    ``first_doc`` is the smallest doc_id with the stretch, ``first_place`` its first word there.  Where a text repeats
+    a few words over and over, equal stretches overlap; the words of the first one are those to keep.  A passage of 50 words that is repeated word for word
     holds such a stretch but for rare chance, wherever it stands; ASCII capitals count as small letters.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -138,6 +138,18 @@ def test_a_line_repeated_in_one_document_names_the_first_one(spark):
     }
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found(spark):
+    passage = prose(50)
+    rows = [(1, f"{prose(40)} {passage} {prose(30)} {passage} {prose(20)}"), (2, f"{prose(25)} {passage}"), (3, f"{passage} {prose(33)} {passage}")]
+    got = {r.doc_id: r.stretches for r in repeated_passages.repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    copies = {1: (40, 120), 2: (25,), 3: (0, 83)}
+    for doc, starts in copies.items():
+        assert all(any(s <= x.first_word <= s + 30 for x in got[doc]) for s in starts)
+        assert {x.first_doc for x in got[doc]} == {1} and all(40 <= x.first_place <= 70 for x in got[doc])
+    (alone,) = repeated_passages.repeated_text(spark.createDataFrame(rows[2:], "doc_id long, text string")).collect()
+    assert {x.first_word - x.first_place for x in alone.stretches} == {0, 83}
+
+
 def test_personal_data_next_to_each_other():
     text = "call +1 (269) 555-3296 4539578763621486 now, or a.b@mail.example.com. 10.0.0.256 10.0.0.25"
     found = personal_data.find_spans([text], personal_data.default_field())[0]
