@@ -16,9 +16,10 @@ from ledgerline.llm.words import with_value, words_of
 
 #: Seven words out of nine or ten.
 MASKS = ("1101110110", "1011001111", "1110110101")
-#: Words compared on each side of a seed, and the share of them that must be equal.
+#: Words compared on each side of a seed.
 AROUND = 8
-LEAST_EQUAL = 0.7
+#: Words in a row that make a passage, and the share of them that must be equal: ten words copied one after the other are enough.
+PASSAGE_WORDS, LEAST_EQUAL = 14, 0.7
 #: Benchmark seeds that are sent to every executor; with more, both sides are dealt out by seed.
 BROADCAST_SEEDS = 2_000_000
 
@@ -37,24 +38,40 @@ def _seeds(hashes: Column) -> Column:
     return F.concat(*(of(i, mask) for i, mask in enumerate(MASKS)))
 
 
+def _runs(hashes: Column, lengths: list[int]) -> Column:
+    """(at, seed) for every run of so many words of an array of word hashes."""
+
+    def of(length: int) -> Column:
+        last = F.size(hashes) - length
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(hashes, at + 1, length)).alias("seed")))
+
+    return F.concat(*map(of, lengths))
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(doc_id, item_id, equal_share) for documents (doc_id, text) that hold a passage of an item (item_id, text).
 
-    Around a shared seed, at least 70 % of the item's words must stand in the document at the same
-    distance; ``equal_share`` is the best such share.  Capitals count as small letters.  Items and
-    documents shorter than a mask (10 words), empty or null, hold no seed and are not found.  Rows that repeat a
+    Near a shared seed, at least 70 % of 14 words in a row of the item, or of a shorter item's words, must stand
+    in the document at the same distance; ``equal_share`` is the best such share.  Ten words copied from any place
+    of an item are found.  Items of fewer than 10 words are found where all of them stand in a row, however common
+    they are.  Capitals count as small letters; empty and null items are in no document.  Rows that repeat a
     doc_id or an item_id share one result row; a null id is an id of its own.  Other columns are ignored.
     With other ``names``, these columns tell documents apart and stand in the result in place of doc_id.
     """
     span = max(map(len, MASKS))
     hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
     items = benchmark.select("item_id", words_of(F.lower("text")).alias("item")).distinct()
-    items = items.select("item_id", "item", F.inline(with_value(hashed(F.col("item")), _seeds)))
+    whole = lambda hashes: F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(hashes).alias("seed")))
+    seeds_of = lambda hashes: F.when(F.size(hashes) < span, whole(hashes)).otherwise(_seeds(hashes))
+    items = items.where(F.size("item") > 0).select("item_id", "item", F.inline(with_value(hashed(F.col("item")), seeds_of)))
     items = stored(items.withColumnRenamed("at", "item_at"), "benchmark_seeds")
     table = BitTable(items, "seed")
+    short = sorted(n for n, in items.where(F.size("item") < span).select(F.size("item")).distinct().collect())
+    all_seeds = lambda hashes: F.concat(_seeds(hashes), _runs(hashes, short)) if short else _seeds(hashes)
 
     def candidates(words: Column) -> Column:
-        found = with_value(hashed(words), lambda hashes: F.filter(_seeds(hashes), lambda s: table.may_hold(s["seed"])))
+        found = with_value(hashed(words), lambda hashes: F.filter(all_seeds(hashes), lambda s: table.may_hold(s["seed"])))
         return F.transform(
             found,
             lambda s: F.struct(
@@ -69,10 +86,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[
     before = F.least(F.lit(AROUND), "at", "item_at")
     own = F.slice("near", F.least(F.lit(AROUND), "at") - before + 1, before + span + AROUND)
     other = F.slice("item", F.col("item_at") - before + 1, before + span + AROUND)
-    equal = F.size(F.filter(F.zip_with(other, F.slice(own, F.lit(1), F.size(other)), lambda x, y: x == y), lambda same: same))
+    equal = F.zip_with(other, F.slice(own, F.lit(1), F.size(other)), lambda x, y: F.coalesce(x == y, F.lit(False)))
+
+    def best_share(equal: Column) -> Column:
+        """The greatest share of equal words in all that is compared and in any passage of it."""
+        share = lambda part: F.size(F.filter(part, lambda same: same)) / F.size(part)
+        starts = F.sequence(F.lit(1), F.greatest(F.size(equal) - PASSAGE_WORDS + 1, F.lit(1)))
+        return F.greatest(share(equal), F.array_max(F.transform(starts, lambda at: share(F.slice(equal, at, PASSAGE_WORDS)))))
+
     return (
         seeds.join(items, "seed")
-        .select(*names, "item_id", (equal / F.size(other)).alias("equal_share"))
+        .select(*names, "item_id", with_value(equal, best_share).alias("equal_share"))
         .where(F.col("equal_share") >= LEAST_EQUAL)
         .groupBy(*names, "item_id")
         .agg(F.max("equal_share").alias("equal_share"))

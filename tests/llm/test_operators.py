@@ -106,6 +106,17 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, odd, empty):
     assert decontamination.benchmark_overlaps(empty, benchmark).count() == 0
 
 
+def test_short_quotes_and_short_items_are_found(spark):
+    item, short = prose(60).split(), prose(6)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, "Lone")], "item_id long, text string")
+    quote = lambda start, words: f"{prose(40)} {' '.join(item[start : start + words])} {prose(40)}"
+    rows = [(1, quote(25, 10)), (2, quote(20, 13)), (3, quote(50, 10)), (4, f"{prose(30)} {short.upper()} {prose(9)}"), (5, short), (6, "a lone word"),
+            (7, quote(30, 6)), (8, f"{prose(20)} {' '.join(short.split()[:5])} other"), (9, "alone"), (10, " ".join(item[30:40]))]
+    got = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3), (10, 1)]
+    assert {r.equal_share for r in got if r.item_id > 1} == {1.0}
+
+
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     copied, item, *unique = (prose(60) for _ in range(6))
     rows = [(1, copied), (None, copied), (None, unique[0]), (2, unique[1]), (2, copied), (3, unique[2]), (3, unique[2]), (None, unique[3]), (None, unique[3])]
