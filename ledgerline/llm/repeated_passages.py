@@ -20,8 +20,8 @@ from ledgerline.llm.storage import stored
 
 #: Words of a paragraph that is compared, and of a stretch.
 PARAGRAPH_WORDS, STRETCH_WORDS = 20, 20
-#: Two paragraphs of similarity 0.75 meet in one of the bands with a probability of 99.3 %.
-BANDS, ROWS = 6, 2
+#: Two paragraphs of similarity 0.75 meet in none of the bands with a probability of 1 in 100,000.
+BANDS, ROWS = 14, 2
 #: A stretch starts at a word whose hash is the least among so many words on both sides.
 REACH = 3
 

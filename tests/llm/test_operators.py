@@ -17,7 +17,9 @@ from ledgerline.llm import (
     repeated_passages,
     source_mix,
 )
-from ledgerline.llm.jaccard_join import one_per_group
+from ledgerline.llm.hashing import text_shingles
+from ledgerline.llm.jaccard_join import SHINGLE_WORDS, one_per_group
+from ledgerline.llm.minhash import MinHasher
 
 DRAW = random.Random(4)
 VOCABULARY = ["".join(DRAW.choices("abcdefghilmnoprstu", k=DRAW.randrange(2, 9))) for _ in range(900)]
@@ -161,6 +163,18 @@ def test_every_copy_of_a_passage_in_a_document_is_found(spark):
     assert {x.first_word - x.first_place for x in alone.stretches} == {0, 83}
 
 
+def test_edited_paragraphs_meet_their_only_copy():
+    draw = random.Random(1)
+    texts = []
+    for _ in range(2000):
+        # 18 of 24 shingles are in both.
+        shared = " ".join(draw.choices(VOCABULARY, k=22))
+        texts += [f"{' '.join(draw.choices(VOCABULARY, k=3))} {shared}" for _ in range(2)]
+    hasher = MinHasher(repeated_passages.BANDS, repeated_passages.ROWS)
+    keys = hasher.keys(hasher.minima([own for _, own in text_shingles(texts, SHINGLE_WORDS)]))
+    assert (keys[::2] == keys[1::2]).any(axis=1).all()
+
+
 def test_personal_data_next_to_each_other():
     text = "call +1 (269) 555-3296 4539578763621486 now, or a.b@mail.example.com. 10.0.0.256 10.0.0.25"
     found = personal_data.find_spans([text], personal_data.default_field())[0]
