@@ -1,8 +1,9 @@
 """Rules that drop texts unlike ordinary writing of their language.
 
 Counts of words, symbols and repetitions give a first verdict.  Then two histograms of a text, of its
-kinds of characters and of its language's commonest short words, are compared with those of all
-documents of the language by Jensen-Shannon distance.
+kinds of characters and of its language's commonest words, are compared with those of all documents
+of the language by Jensen-Shannon distance.  Short texts scatter too much for that, so the share of
+all common words together is judged as well.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from ledgerline.llm.words import WHITE_SPACE, with_value, words_of
 REPEAT_WINDOW = 8
 #: Base rules: fewest words, and the highest percentage of words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 20, 30
-#: Commonest words of a language that are counted, and their greatest length.
-COMMON_WORDS, COMMON_LENGTH = 24, 4
+#: Commonest words of a language that are counted.
+COMMON_WORDS = 24
+#: Part of its language's share of common words that a text must reach, and the sampling errors it may stay below that.
+LEAST_COMMON, SAMPLING_ERRORS = 0.5, 2
 #: Greatest distances of a long text, and what a text of one word may have more; that falls with the root of the length.
 CHARACTER_DISTANCE, WORD_DISTANCE = (0.1, 1.3), (0.22, 1.6)
 #: Words a text needs for its common words to be judged.
@@ -50,12 +53,29 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return F.when(last > 0, with_value(with_value(F.transform(words, lambda w: F.xxhash64(w)), runs), count)).otherwise(0)
 
 
+def common_words(documents: DataFrame) -> DataFrame:
+    """(common_lang, common) with the commonest words and their counts for every language, and for all documents together (null)."""
+    counts = (
+        documents.select("lang", F.explode(F.transform(words_of(F.col("text")), F.lower)).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+        .where(F.col("word").rlike(r"^\p{L}+$"))
+    )
+    both = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("common_lang")
+    rank = F.row_number().over(Window.partitionBy("common_lang").orderBy(F.desc("n"), "word"))
+    return (
+        counts.select(both, "word", "n").groupBy("common_lang", "word").agg(F.sum("n").alias("n")).withColumn("rank", rank)
+        .where(F.col("rank") <= COMMON_WORDS)
+        .groupBy("common_lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
+    )
+
+
 def measure_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` (text, ...) with ``measures``: counts of the text, of its kinds of characters, and its short words.
+    """``documents`` (text, lang, ...) with ``measures``: counts of the text, of its kinds of characters, and its common words.
 
-    A null text counts as empty.
+    ``common`` has the commonest words of the text's language, ``known`` those that the text holds, as often as
+    it holds them.  A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
+    common = F.broadcast(stored(common_words(documents), "common_words"))
 
     def kinds(rest: Column) -> Column:
         without = lambda pattern: F.length(rest) - F.length(F.regexp_replace(rest, pattern, ""))
@@ -69,10 +89,11 @@ def measure_documents(documents: DataFrame) -> DataFrame:
             with_value(F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", ""), kinds).alias("marked"),
             with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.transform(F.filter(words, lambda w: F.length(w) <= COMMON_LENGTH), F.lower).alias("short"),
+            F.col("common"), F.filter(F.transform(words, F.lower), lambda w: F.array_contains("common.word", w)).alias("known"),
         )
 
-    return documents.withColumn("measures", with_value(words_of(text), of))
+    joined = documents.join(common, F.col("lang").eqNullSafe(F.col("common_lang")), "left")
+    return joined.withColumn("measures", with_value(words_of(text), of)).drop(*common.columns)
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -89,40 +110,32 @@ def _char_shares() -> list[Column]:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Character shares and common words of every language (lang), and of all documents together (null lang).
+    """Character shares and number of words of every language (lang), and of all documents together (null lang).
 
     The share of a kind of characters is its median over the language's documents, so texts of an odd
     kind do not shift it while they are fewer than half.
     """
     medians = [F.percentile_approx(share, 0.5).alias(f"share{i}") for i, share in enumerate(_char_shares())]
-    both = lambda frame: frame.where("lang is not null").unionByName(frame.withColumn("lang", F.lit(None).cast("string")))
-    shares = both(measured.select("lang", "measures")).groupBy("lang").agg(*medians, F.sum("measures.n_words").alias("words"))
-    counts = (
-        measured.select("lang", F.explode("measures.short").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-        .where(F.col("word").rlike(r"^\p{L}+$"))
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = (
-        both(counts).groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("rank", rank)
-        .where(F.col("rank") <= COMMON_WORDS)
-        .groupBy(F.col("lang").alias("l")).agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("common"))
-    )
-    return shares.join(common, F.col("lang").eqNullSafe(F.col("l")), "left").select(
-        "lang", F.array(*(f"share{i}" for i in range(len(medians)))).alias("char_shares"),
-        F.coalesce(F.col("common.word"), F.array().cast("array<string>")).alias("common"),
-        F.transform(F.coalesce(F.col("common.n"), F.array().cast("array<bigint>")), lambda n: n / F.col("words")).alias("common_shares"),
-    )
+    both = measured.select("lang", "measures").where("lang is not null").unionByName(measured.select(F.lit(None).cast("string").alias("lang"), "measures"))
+    shares = both.groupBy("lang").agg(*medians, F.sum("measures.n_words").alias("language_words"))
+    return shares.select("lang", F.array(*(f"share{i}" for i in range(len(medians)))).alias("char_shares"), "language_words")
 
 
 def judge_documents(measured: DataFrame) -> DataFrame:
     """The documents of ``measure_documents`` with char_distance, word_distance, base_failed and kept.
 
     A text fails the base rules with fewer than 20 words or with over 30 % of its words in repeated
-    windows of eight.  Others are kept unless a distance to their language's reference is too great.
+    windows of eight.  Others are kept unless a distance to their language's reference is too great or,
+    from 50 words on, common words are too few: under half the language's share by more than two sampling
+    errors.  Where common words make up 15 % of a language or more, a text of 50 words without any fails.
     Texts without a language are compared with all documents together.
     """
     references = stored(language_references(measured), "language_references").withColumnRenamed("lang", "reference_lang")
-    joined = measured.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+    joined = (
+        measured.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+        .withColumn("common", F.coalesce("measures.common.word", F.array().cast("array<string>")))
+        .withColumn("common_shares", F.transform(F.coalesce("measures.common.n", F.array().cast("array<bigint>")), lambda n: n / F.col("language_words")))
+    )
     n_words = F.col("measures.n_words")
     chars = sum((_divergence(share, F.col("char_shares")[i]) for i, share in enumerate(_char_shares())), F.lit(0.0))
 
@@ -132,18 +145,23 @@ def judge_documents(measured: DataFrame) -> DataFrame:
         rest = F.reduce("common_shares", F.lit(1.0), lambda a, b: a - b)
         return common + _divergence(1 - F.size(known) / n_words, rest)
 
-    known = F.filter("measures.short", lambda w: F.array_contains(F.col("common"), w))
+    def too_few(known: Column) -> Column:
+        least = LEAST_COMMON * F.reduce("common_shares", F.lit(0.0), lambda a, b: a + b)
+        return F.size(known) / n_words < least - SAMPLING_ERRORS * F.sqrt(least * (1 - least) / n_words)
+
     distance = lambda sums: F.sqrt(F.greatest(F.coalesce(sums, F.lit(0.0)), F.lit(0.0)) / 2)
     limit = lambda of: of[0] + of[1] / F.sqrt(F.greatest(n_words, F.lit(1)))
     return (
         joined.withColumn("char_distance", distance(chars))
-        .withColumn("word_distance", F.when(n_words >= WORDS_TO_JUDGE, distance(with_value(known, words))).otherwise(0.0))
+        .withColumn("known", F.when(n_words >= WORDS_TO_JUDGE, with_value(F.col("measures.known"), lambda k: F.struct(words(k).alias("sums"), too_few(k).alias("few")))))
+        .withColumn("word_distance", distance(F.col("known.sums")))
         .withColumn("base_failed", (n_words < LEAST_WORDS) | (100 * F.col("measures.n_repeat_words") > MOST_REPEATED * n_words))
         .withColumn(
             "kept",
-            ~F.col("base_failed") & (F.col("char_distance") <= limit(CHARACTER_DISTANCE)) & (F.col("word_distance") <= limit(WORD_DISTANCE)),
+            ~F.col("base_failed") & ~F.coalesce("known.few", F.lit(False))
+            & (F.col("char_distance") <= limit(CHARACTER_DISTANCE)) & (F.col("word_distance") <= limit(WORD_DISTANCE)),
         )
-        .drop(*references.columns)
+        .drop("known", "common", "common_shares", *references.columns)
     )
 
 

@@ -71,6 +71,17 @@ def test_one_result_for_every_odd_row(name, odd, empty):
     assert PER_ROW[name](empty).collect() == []
 
 
+def test_short_texts_without_common_words_are_dropped(spark):
+    common = ["".join(DRAW.choices("abcdefghilmnoprstu", k=5 + i % 4)) for i in range(24)]
+    writing = lambda words: " ".join(DRAW.choice(common if DRAW.random() < 0.25 else VOCABULARY) for _ in range(words))
+    sizes = (50, 70, 100, 140)
+    rows = [(i, writing(300), "en") for i in range(60)]
+    rows += [(100 + n, writing(n), "en") for n in sizes] + [(1000 + n, prose(n), "en") for n in sizes]
+    measured = quality_rules.measure_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    dropped = {r.doc_id for r in quality_rules.judge_documents(measured).collect() if not r.kept}
+    assert dropped == {1000 + n for n in sizes}
+
+
 def test_mix_meets_targets_and_limits(spark, odd, empty):
     rows = [(i, prose(DRAW.randrange(1, 300)), "en", f"s{i % 4}" if i % 9 else None, "", 0, 0) for i in range(300)]
     for documents in (spark.createDataFrame(rows, SCHEMA), odd):
