@@ -28,8 +28,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: At similarity 0.75 a pair shares none of the keys with a probability of 4e-12.
 BANDS, ROWS = 48, 3
-#: Sketch bits that may differ: a pair of similarity 0.75 has more in 3e-12 of all cases.
-SKETCH_WORDS, SKETCH_DIFFERENCE = 3, 62
+#: Of the sketch's 192 digits, those that may differ: a pair of similarity 0.75 has more in 3e-12 of all cases.
+SKETCH_WORDS, SKETCH_DIFFERENCE = 12, 88
 #: Longs of the outline that takes the sketch's place where texts are short.
 OUTLINE_WORDS = 6
 #: Longs that mark how a point differs from its pivot.
@@ -141,6 +141,14 @@ def _reachable(x: str, y: str) -> F.Column:
     return F.coalesce((col(x, "home") != col(y, "home")) | _linked(most, col(x, "size_a"), col(y, "size_a")), F.lit(True))
 
 
+def _unequal_digits(x: F.Column, y: F.Column) -> F.Column:
+    """A long with one bit for every hexadecimal digit that differs."""
+    marks = x.bitwiseXOR(y)
+    for step in (2, 1):
+        marks = marks.bitwiseOR(F.shiftrightunsigned(marks, step))
+    return marks.bitwiseAND(F.lit(0x1111111111111111))
+
+
 def _alike(x: str, y: str, short: bool) -> F.Column:
     """Whether sizes and sketches leave room for a link; outlines rule out no link at all."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
@@ -150,7 +158,7 @@ def _alike(x: str, y: str, short: bool) -> F.Column:
         alone_a = bits(lambda p, q: p.bitwiseAND(F.bitwise_not(q)), OUTLINE_WORDS)
         alone_b = bits(lambda p, q: q.bitwiseAND(F.bitwise_not(p)), OUTLINE_WORDS)
         return near & _linked(F.least(a - alone_a, b - alone_b), a, b)
-    return near & (bits(lambda p, q: p.bitwiseXOR(q), SKETCH_WORDS) <= SKETCH_DIFFERENCE)
+    return near & (bits(_unequal_digits, SKETCH_WORDS) <= SKETCH_DIFFERENCE)
 
 
 def jaccard_components(documents: DataFrame) -> DataFrame:
@@ -296,10 +304,10 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     others = placed.join(firsts.where("rows > 1"), "group").where(order != F.col("first"))
     copies = stored(others.select("id", "text_key").distinct(), "near_copies")
     repeats = stored(placed.groupBy("id", "text_key").count().where("count > 1"), "repeated_documents")
-    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_key"))
-    kept = documents.join(copies, same, "left_anti")
-    repeated = kept.join(repeats, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeats, same, "left_anti").unionByName(repeated)
+    same = lambda of: documents["doc_id"].eqNullSafe(of["id"]) & (F.xxhash64(documents["text"]) == of["text_key"])
+    kept = documents.join(copies, same(copies), "left_anti")
+    repeated = kept.join(repeats, same(repeats), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeats, same(repeats), "left_anti").unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

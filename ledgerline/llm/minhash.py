@@ -13,16 +13,16 @@ def first_places(sets: list[np.ndarray]) -> np.ndarray:
 
 
 class MinHasher:
-    """Band keys and a bit sketch for sets of 64-bit hashes.
+    """Band keys and a sketch for sets of 64-bit hashes.
 
     ``bands`` keys of ``rows`` minimum values each: two sets of Jaccard similarity s share a key
-    with probability 1 - (1 - s**rows)**bands.  ``sketch`` gives ``words`` longs whose bits agree
-    with probability (1 + s) / 2.
+    with probability 1 - (1 - s**rows)**bands.  ``sketch`` gives ``words`` longs of 16 hexadecimal digits,
+    and each digit differs with probability (1 - s) * 15 / 16.
     """
 
     def __init__(self, bands: int, rows: int, words: int = 0):
         self.bands, self.rows, self.words = bands, rows, words
-        count = max(bands * rows, 64 * words)
+        count = max(bands * rows, 16 * words)
         drawn = mix(np.arange(2 * count, dtype=np.uint64), 7).astype(np.uint32)
         self.flip, self.factor = drawn[:count], drawn[count:] | np.uint32(1)
 
@@ -45,5 +45,5 @@ class MinHasher:
 
     def sketch(self, minima: np.ndarray) -> np.ndarray:
         """Sketch of each row of minima."""
-        spread = mix(minima[:, : 64 * self.words].astype(np.uint64), 3)
-        return np.packbits((spread & np.uint64(1)).astype(np.uint8), axis=-1).view(np.int64)
+        digits = (mix(minima[:, : 16 * self.words].astype(np.uint64), 3) & np.uint64(15)).astype(np.uint8)
+        return (digits[:, ::2] << 4 | digits[:, 1::2]).view(np.int64)
