@@ -20,8 +20,10 @@ MASKS = ("1101110110", "1011001111", "1110110101")
 AROUND = 8
 #: Words in a row that make a passage, and the share of them that must be equal: ten words copied one after the other are enough.
 PASSAGE_WORDS, LEAST_EQUAL = 14, 0.7
-#: Benchmark seeds that are sent to every executor; with more, both sides are dealt out by seed.
-BROADCAST_SEEDS = 2_000_000
+#: Benchmark seeds that are sent to every executor, at some 250 bytes each; with more, both sides are dealt out by seed.
+BROADCAST_SEEDS = 200_000
+#: Shorter items, such as a plain "Yes", stand in too many texts to drop a document for.
+LEAST_ITEM_WORDS = 8
 
 
 def _seeds(hashes: Column) -> Column:
@@ -61,31 +63,29 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[
     """
     span = max(map(len, MASKS))
     hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
-    items = benchmark.select("item_id", words_of(F.lower("text")).alias("item")).distinct()
+    items = benchmark.select("item_id", hashed(words_of(F.lower("text"))).alias("item")).distinct().where(F.size("item") > 0)
+
+    def surrounded(hashes: Column, seeds: Column) -> Column:
+        """The seeds, each with the hashes of the words around it."""
+        near = lambda at: F.slice(hashes, F.greatest(at - AROUND, F.lit(0)) + 1, span + 2 * AROUND)
+        return F.transform(seeds, lambda s: F.struct(s["at"].alias("at"), s["seed"].alias("seed"), near(s["at"]).alias("near")))
+
     whole = lambda hashes: F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(hashes).alias("seed")))
     seeds_of = lambda hashes: F.when(F.size(hashes) < span, whole(hashes)).otherwise(_seeds(hashes))
-    items = items.where(F.size("item") > 0).select("item_id", "item", F.inline(with_value(hashed(F.col("item")), seeds_of)))
-    items = stored(items.withColumnRenamed("at", "item_at"), "benchmark_seeds")
-    table = BitTable(items, "seed")
     short = sorted(n for n, in items.where(F.size("item") < span).select(F.size("item")).distinct().collect())
+    items = items.select("item_id", F.inline(surrounded(F.col("item"), seeds_of(F.col("item")))))
+    items = stored(items.withColumnsRenamed({"at": "item_at", "near": "item_near"}), "benchmark_seeds")
+    count = items.count()
+    table = BitTable(items, "seed", min(max(1 << 20, 1 << (16 * count).bit_length()), 1 << 23))
     all_seeds = lambda hashes: F.concat(_seeds(hashes), _runs(hashes, short)) if short else _seeds(hashes)
+    candidates = lambda hashes: surrounded(hashes, F.filter(all_seeds(hashes), lambda s: table.may_hold(s["seed"])))
 
-    def candidates(words: Column) -> Column:
-        found = with_value(hashed(words), lambda hashes: F.filter(all_seeds(hashes), lambda s: table.may_hold(s["seed"])))
-        return F.transform(
-            found,
-            lambda s: F.struct(
-                s["at"].alias("at"), s["seed"].alias("seed"),
-                F.slice(words, F.greatest(s["at"] - AROUND, F.lit(0)) + 1, span + 2 * AROUND).alias("near"),
-            ),
-        )
-
-    seeds = documents.select(*names, F.inline(with_value(words_of(F.lower("text")), candidates)))
-    if items.count() <= BROADCAST_SEEDS:
+    seeds = documents.select(*names, F.inline(with_value(hashed(words_of(F.lower("text"))), candidates)))
+    if count <= BROADCAST_SEEDS:
         items = F.broadcast(items)
     before = F.least(F.lit(AROUND), "at", "item_at")
     own = F.slice("near", F.least(F.lit(AROUND), "at") - before + 1, before + span + AROUND)
-    other = F.slice("item", F.col("item_at") - before + 1, before + span + AROUND)
+    other = F.slice("item_near", F.least(F.lit(AROUND), "item_at") - before + 1, before + span + AROUND)
     equal = F.zip_with(other, F.slice(own, F.lit(1), F.size(other)), lambda x, y: F.coalesce(x == y, F.lit(False)))
 
     def best_share(equal: Column) -> Column:
@@ -103,14 +103,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[
     )
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, least_words: int = LEAST_ITEM_WORDS) -> DataFrame:
     """The documents that hold no passage of the benchmark, in all their columns.
 
-    Rows that share a doc_id, or have none, are judged each by its own text.
+    Rows that share a doc_id, or have none, are judged each by its own text.  Items of fewer than ``least_words``
+    words drop no document; ``benchmark_overlaps`` reports where they stand.
     """
+    benchmark = benchmark.where(F.size(words_of(F.col("text"))) >= least_words)
     keyed = documents.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("text_key"))
     leaked = stored(benchmark_overlaps(keyed, benchmark, ("id", "text_key")).select("id", "text_key").distinct(), "leaked_documents")
-    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_key"))
+    same = documents["doc_id"].eqNullSafe(leaked["id"]) & (F.xxhash64(documents["text"]) == leaked["text_key"])
     return documents.join(leaked, same, "left_anti")
 
 
