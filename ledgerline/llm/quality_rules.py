@@ -89,11 +89,12 @@ def measure_documents(documents: DataFrame) -> DataFrame:
             with_value(F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", ""), kinds).alias("marked"),
             with_value(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.col("common"), F.filter(F.transform(words, F.lower), lambda w: F.array_contains("common.word", w)).alias("known"),
+            common["common"].alias("common"),
+            F.filter(F.transform(words, F.lower), lambda w: F.array_contains(common["common"]["word"], w)).alias("known"),
         )
 
-    joined = documents.join(common, F.col("lang").eqNullSafe(F.col("common_lang")), "left")
-    return joined.withColumn("measures", with_value(words_of(text), of)).drop(*common.columns)
+    joined = documents.join(common, documents["lang"].eqNullSafe(common["common_lang"]), "left")
+    return joined.select(*[documents[c] for c in documents.columns if c != "measures"], with_value(words_of(text), of).alias("measures"))
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -131,8 +132,12 @@ def judge_documents(measured: DataFrame) -> DataFrame:
     Texts without a language are compared with all documents together.
     """
     references = stored(language_references(measured), "language_references").withColumnRenamed("lang", "reference_lang")
+    # The document's own columns stay apart from those that the rules work with.
+    results = ("char_distance", "word_distance", "base_failed", "kept")
+    own = F.struct(*(c for c in measured.columns if c not in results))
     joined = (
-        measured.join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
+        measured.select("lang", "measures", own.alias("document"))
+        .join(references, F.col("lang").eqNullSafe(F.col("reference_lang")), "left")
         .withColumn("common", F.coalesce("measures.common.word", F.array().cast("array<string>")))
         .withColumn("common_shares", F.transform(F.coalesce("measures.common.n", F.array().cast("array<bigint>")), lambda n: n / F.col("language_words")))
     )
@@ -161,7 +166,7 @@ def judge_documents(measured: DataFrame) -> DataFrame:
             ~F.col("base_failed") & ~F.coalesce("known.few", F.lit(False))
             & (F.col("char_distance") <= limit(CHARACTER_DISTANCE)) & (F.col("word_distance") <= limit(WORD_DISTANCE)),
         )
-        .drop("known", "common", "common_shares", *references.columns)
+        .select("document.*", *results)
     )
 
 

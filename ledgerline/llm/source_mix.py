@@ -169,6 +169,6 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
         .groupBy("id", "text_key")
         .agg(F.min("first_slot").alias("first_slot"), F.max("words_taken").alias("words_taken"))
     )
-    same = documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("text_key"))
+    same = documents["doc_id"].eqNullSafe(taken["id"]) & (F.xxhash64(documents["text"]) == taken["text_key"])
     kept = documents.drop("first_slot", "words_taken")
-    return kept.join(taken, same).drop("id", "text_key")
+    return kept.join(taken, same).drop(taken["id"], taken["text_key"])

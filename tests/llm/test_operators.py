@@ -23,6 +23,7 @@ from ledgerline.llm.minhash import MinHasher
 
 DRAW = random.Random(4)
 VOCABULARY = ["".join(DRAW.choices("abcdefghilmnoprstu", k=DRAW.randrange(2, 9))) for _ in range(900)]
+CLASHES = ("id", "text_key", "group", "common", "host", "path", "kept", "key", "seed", "part", "shard", "digest", "entry")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, size int, slot int"
 
 
@@ -71,6 +72,29 @@ def test_one_result_for_every_odd_row(name, odd, empty):
     assert PER_ROW[name](empty).collect() == []
 
 
+def test_no_extra_column_name_stops_an_operator(odd):
+    crowded = odd.where("length(text) < 5000").withColumns({name: F.lit("clash") for name in CLASHES})
+    benchmark = crowded.select(F.col("doc_id").alias("item_id"), F.lit("nowhere to be found in any of these few texts").alias("text"), *CLASHES)
+    keeping = {
+        **{name: run for name, run in PER_ROW.items() if name != "pages"},
+        "near copies": one_per_group,
+        "benchmark": lambda d: decontamination.without_benchmark(d, benchmark),
+        "mix": source_mix.mixed_documents,
+    }
+    for name, run in keeping.items():
+        got = run(crowded)
+        assert set(crowded.columns) - {"kept"} <= set(got.columns), name
+        assert {r["id"] for r in got.collect()} == {"clash"}, name
+    repeated_passages.repeated_text(crowded).collect()
+
+
+def test_short_benchmark_items_drop_no_document(spark):
+    documents = spark.createDataFrame([(i, f"{prose(20)} yes {prose(20)}") for i in range(20)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes")], "item_id long, text string")
+    assert decontamination.without_benchmark(documents, benchmark).count() == 20
+    assert decontamination.without_benchmark(documents, benchmark, least_words=1).count() == 0
+
+
 def test_short_texts_without_common_words_are_dropped(spark):
     common = ["".join(DRAW.choices("abcdefghilmnoprstu", k=5 + i % 4)) for i in range(24)]
     writing = lambda words: " ".join(DRAW.choice(common if DRAW.random() < 0.25 else VOCABULARY) for _ in range(words))
