@@ -19,6 +19,7 @@ TABLES = [
     "text_topic",
     "kv_changelog",
     "numeric_topic",
+    "outlet_uploads",
 ]
 
 
