@@ -12,11 +12,14 @@ from ledgerline.plans import invoice_aggregates as A
 from ledgerline.plans import invoice_io as IO
 from ledgerline.plans import invoice_records as R
 from ledgerline.plans import invoice_tables as T
+from ledgerline.plans import product_reports as PR
 from ledgerline.plans import raw_topics as RT
 from ledgerline.plans import text_jobs as X
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
 WITH_SQL = [
+    (PR.uncatalogued_products, PR.UNCATALOGUED_SQL),
+    (PR.month_end_revenue, PR.MONTH_END_SQL),
     (R.line_amount_rekey, R.LINE_AMOUNTS_SQL),
     (R.large_line_filter, R.LARGE_LINES_SQL),
     (R.small_line_filter, R.SMALL_LINES_SQL),

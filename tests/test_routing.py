@@ -57,16 +57,10 @@ def test_peek_observes_without_changing_rows(spark):
 
 
 def test_ordered_fold_runs_in_record_order(spark):
-    import pandas as pd
-
     from ledgerline.operators.udf import ordered_fold
 
     rows = [("p", 3, 0, "x"), ("p", 1, 0, "y"), ("p", 2, 1, "z"), ("q", 5, 0, "w")]
     df = spark.createDataFrame(rows, "grp string, offset long, partition int, tag string")
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        # A non-commutative fold: concatenation in order.
-        return pd.DataFrame({"grp": [pdf["grp"].iloc[0]], "path": ["".join(pdf["tag"])]})
-
-    got = sorted(tuple(r) for r in ordered_fold(df, ["grp"], ["offset", "partition"], fold, "grp string, path string").collect())
-    assert got == [("p", "yzx"), ("q", "w")]
+    # A non-commutative fold: concatenation in order.
+    folded = ordered_fold(df, "grp", ["offset", "partition"], F.col("tag"), lambda path, tag: (path or "") + tag, "string")
+    assert sorted((r.grp, r.state) for r in folded.collect()) == [("p", "yzx"), ("q", "w")]
