@@ -35,7 +35,8 @@ _NO_LETTER = re.compile(r"[\W\d_]+")
 def text_vector(text: str | None) -> np.ndarray | None:
     """The direction of a text's trigrams, word boundaries included; None for a text without letters."""
     letters = _NO_LETTER.sub(" ", text or "").strip().lower()
-    if not letters:
+    # Signs such as ² and ½ are no letters either.
+    if not any(map(str.isalpha, letters)):
         return None
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where(codes < 128, codes, 128 + codes % (LETTERS - 128)).astype(np.int64)

@@ -32,12 +32,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTAINERS = frozenset("html body main article section div table tbody tr td ul ol dl blockquote figure".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NOISE_ELEMENTS = frozenset("head nav header footer aside form button select svg menu dialog".split())
-_BLOCKS = _CONTAINERS | _NOISE_ELEMENTS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption th caption thead".split())
+_BLOCKS = _CONTAINERS | _NOISE_ELEMENTS | _HEADINGS | frozenset(
+    "p li dt dd pre hr address figcaption th caption thead tfoot details summary fieldset legend hgroup center".split()
+)
 #: Words in a class, id or role that mark menus, notices, adverts, reader comments and the like.
 _NOISE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal "
     "nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Words that say where such an element stands or what it consists of; any other word names something else, as in related-work.
+_PLAIN_WORDS = frozenset(
+    "area article aside bar block bottom box button buttons category container content entry first form global inline inner items item large last "
+    "left link links list main mobile module outer page panel post posts primary right secondary section site slot small sticky text top unit wrap wrapper".split()
+)
 #: Names that tell what an element has beside or below it, such as has-sidebar or comments-open, not what it is.
 _STATE = re.compile(r"(?:has|with|without|no)[-_]\S*|\S*[-_](?:open|closed)")
 #: Characters of a block that is running text wherever it stands.
@@ -56,9 +63,15 @@ class Block:
         return max(len(self.text) - 2 * self.linked, 0)
 
 
+def _names(attributes: str) -> list[str]:
+    return " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split()
+
+
 def _named_noise(names: list[str], in_article: bool = False) -> bool:
-    parts = {part for name in names if not _STATE.fullmatch(name) for part in re.split(r"[^a-z]+", name)}
-    return not _NOISE_WORDS.isdisjoint(parts - {"header"} if in_article else parts)
+    """Whether a name consists of words for noise, with or without plain ones."""
+    words = _NOISE_WORDS - {"header"} if in_article else _NOISE_WORDS
+    parts = [set(re.split(r"[^a-z]+", name)) - {""} for name in names if not _STATE.fullmatch(name)]
+    return any(not words.isdisjoint(own) and own <= words | _PLAIN_WORDS for own in parts)
 
 
 def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
@@ -67,7 +80,7 @@ def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     The page, its main part and its articles are no noise whatever their names; only an article inside
     another one can be, as readers' comments are.  An article's own header holds its headline.
     """
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split()
+    names = _names(attributes)
     noise = tag in _NOISE_ELEMENTS and not (in_article and tag == "header")
     if tag not in ("html", "body", "main") and (tag != "article" or in_article):
         noise = noise or _named_noise(names, in_article)
@@ -81,6 +94,8 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = in_link = at = 0
     heading = False
+    # A paragraph or a part of a line that is noise, and how many elements of its name are open.
+    hidden, depth = "", 0
 
     def end_block() -> None:
         nonlocal linked
@@ -93,12 +108,19 @@ def blocks(html: str) -> list[Block]:
     while at < len(html):
         mark = _TAG.search(html, at)
         piece = html[at : mark.start() if mark else len(html)]
-        if piece and not any(noise for *_, noise in stack):
+        if piece and not hidden and not any(noise for *_, noise in stack):
             parts.append(piece)
             linked += len(piece) * (in_link > 0)
         if not mark:
             break
         at, tag = mark.end(), (mark[2] or "").lower()
+        if hidden and tag == hidden and tag not in _BLOCKS:
+            depth += -1 if mark[1] else 1
+            hidden = hidden if depth else ""
+        elif tag in _BLOCKS:
+            hidden = ""
+        if not hidden and not mark[1] and mark[3] and tag not in _CONTAINERS | _VOID | _RAW | _NOISE_ELEMENTS and _named_noise(_names(mark[3]), True):
+            hidden, depth = tag, 1
         if tag == "a":
             in_link = 0 if mark[1] else 1
         elif tag == "br":
@@ -143,8 +165,10 @@ def container_digests(found: list[Block]) -> dict[str, int]:
 def _around(found: list[Block], main: tuple[str, ...], fixed: frozenset[str]) -> set[tuple[str, ...]]:
     """The containers around ``main`` that hold more of its article, each as the path where it leaves that of ``main``.
 
-    Inside an article this is all that is not mostly links; elsewhere it takes a heading or running text.
+    Inside an article, or beside ``main`` in a container below the page's body, this is all that is not mostly links, and so is text that
+    stands in no container of its own; elsewhere it takes a heading or running text.
     """
+    beside = main[:-1] if len(main) > 1 and main[-2].split(".")[0] not in ("html", "body", "main") else None
     parts: dict[tuple[str, ...], list[Block]] = {}
     for block in found:
         parts.setdefault(_leaves(block.path, main), []).append(block)
@@ -154,7 +178,7 @@ def _around(found: list[Block], main: tuple[str, ...], fixed: frozenset[str]) ->
         if sum(len(b.text) - 2 * b.linked for b in own) <= 0 or ">".join(path) in fixed or not on_the_way and _named_noise(path[-1].split("."), True):
             return False
         shared = path if on_the_way else path[:-1]
-        return any(step.split(".")[0] == "article" for step in shared) or any(b.heading or b.worth >= RUNNING_CHARS for b in own)
+        return on_the_way or shared == beside or any(step.split(".")[0] == "article" for step in shared) or any(b.heading or b.worth >= RUNNING_CHARS for b in own)
 
     return {path for path, own in parts.items() if belongs(path, own)}
 

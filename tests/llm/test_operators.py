@@ -234,6 +234,23 @@ def test_names_of_the_page_and_its_article_hide_no_text(page):
     assert page_text.main_text(page.format("<h1>Title</h1><p>First part"), None) == "Title\n\nFirst part"
 
 
+@pytest.mark.parametrize("html, wanted", [
+    ("<body><div class=post><p>Hello.</p><div class=text><p>{}</p></div><p>The end.</p></div></body>", "Hello.\n\n{}\n\nThe end."),
+    ("<body><p>Hello.</p><div class=text><p>{}</p></div><p>The end.</p></body>", "Hello.\n\n{}\n\nThe end."),
+    ("<article><p class=advert>Buy</p><p>{}<p class=cookie-notice>We use cookies<p>More</article>", "{}\n\nMore"),
+    ("<article><p>{} <span class=ad>Buy <span>now</span> here</span> more</p></article>", "{} more"),
+    ("<article><p>{}</p><div class=related-work>Others did so too.</div><div class=related-posts>Next</div></article>", "{}\n\nOthers did so too."),
+    ("<article><p>{}</p><details><summary>Sum</summary>Body</details></article>", "{}\n\nSum\n\nBody"),
+])
+def test_nothing_of_an_article_is_dropped_and_no_notice_kept(html, wanted):
+    text = prose(60)
+    assert page_text.main_text(html.format(text), None) == wanted.format(text)
+
+
+def test_texts_without_letters_have_no_language():
+    assert [language_id.text_vector(t) is None for t in ("² ½ ①", "12 _", "", None, "²a")] == [True, True, True, True, False]
+
+
 def test_an_article_split_over_containers_is_whole(spark):
     about = prose(40)
     pages, wanted = [], []
