@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.llm.words import words_of
 from ledgerline.session import checkpoint_root
 
@@ -109,8 +110,8 @@ def mix_schedule(
     """The mix as stretches of documents: one row per document, epoch and block, in the order of ``slot``.
 
     Columns: slot, epoch, first_word and words (what the block takes of the document), doc_id, text_key
-    (a hash of the text), source, size, source_size, target, part and turn (which name the row).  A document the mix does not take has
-    one row without slot and words.  The mix holds as many words as ``documents`` (doc_id, text,
+    (a hash of the text), source, size, source_size, target, part and turn (which name the row).  Only words in a block that
+    a slot draws are taken; a document the mix does not take has rows without slot and words.  The mix holds as many words as ``documents`` (doc_id, text,
     source); sources are weighed as in ``source_targets``.  Null texts have size 0, a null source is a
     source of its own, and repeated rows are documents of their own.  A source too small for a slot
     follows at the end.
@@ -123,12 +124,17 @@ def mix_schedule(
     targets = source_targets(sizes, weights, most).checkpoint()
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     slots = _slots(spark, targets, -(-total // block_words)).checkpoint()
+    # A source too small for a slot gets one after all others.
+    unheard = targets.where("target > 0").join(slots, targets["source"].eqNullSafe(slots["source"]), "left_anti")
+    slots = slots.unionByName(unheard.select("source", F.lit(0).alias("block"), F.lit(-(-total // block_words)).alias("slot")))
     filled = slots.groupBy(F.col("source").alias("s")).agg(F.count("*").alias("filled"))
     goal = F.round("target").cast("long")
     plan = targets.join(filled, F.col("source").eqNullSafe(F.col("s")), "left").select(
         F.col("source").alias("s"), "source_size", "target", goal.alias("goal"),
         F.greatest(F.lit(1), F.ceil(goal / F.coalesce("filled", F.lit(1)))).alias("width"),
     )
+    # Written, so that Spark knows its size and need not deal out all documents by their source.
+    plan = stored(plan, "mix_plan")
     begin = F.col("epoch") * F.col("source_size") + F.col("start")
     epochs = F.filter(F.sequence(F.lit(0), F.lit(most - 1)), lambda e: (F.col("size") > 0) & (e * F.col("source_size") + F.col("start") < F.col("goal")))
     stretches = (
@@ -143,9 +149,8 @@ def mix_schedule(
         .withColumn("words", F.least("end", (F.col("block") + 1) * F.col("width")) - F.col("from"))
     )
     order = slots.select(F.col("source").alias("s"), F.col("block").alias("b"), "slot")
-    last = F.when(F.col("words").isNotNull(), F.coalesce("slot", F.lit(-(-total // block_words))))
     return stretches.join(order, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left").select(
-        last.alias("slot"), "epoch", (F.col("from") - F.col("begin")).alias("first_word"), "words",
+        "slot", "epoch", (F.col("from") - F.col("begin")).alias("first_word"), F.when(F.col("slot").isNotNull(), F.col("words")).alias("words"),
         "doc_id", "text_key", "source", "size", "source_size", "target", "part", "turn",
     )
 

@@ -121,6 +121,17 @@ def test_mix_meets_targets_and_limits(spark, odd, empty):
     assert source_mix.mix_schedule(empty).count() == source_mix.mixed_documents(empty).count() == 0
 
 
+def test_only_what_slots_draw_is_taken(spark, monkeypatch):
+    rows = [(i, prose(100), "en", f"s{i % 3}", "", 0, 0) for i in range(90)]
+    documents, slots = spark.createDataFrame(rows, SCHEMA), source_mix._slots
+    taken = lambda: {r.source: r.words for r in source_mix.mix_schedule(documents).groupBy("source").agg(F.coalesce(F.sum("words"), F.lit(0)).alias("words")).collect()}
+    before = taken()
+    # Every other block of one source loses its slot, and so its words.
+    monkeypatch.setattr(source_mix, "_slots", lambda *given: slots(*given).where("source != 's1' or block % 2 = 0").checkpoint())
+    after = taken()
+    assert before["s0"] == after["s0"] and before["s2"] == after["s2"] and 0 < after["s1"] < before["s1"]
+
+
 def test_targets_share_what_is_over_a_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
