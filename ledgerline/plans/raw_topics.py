@@ -67,10 +67,6 @@ def _typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TYPED_SCHEMA).parquet(f"{path}/status=accepted").select(*TYPED_COLUMNS)
 
 
-def _quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{path}/status=rejected").select(*QUARANTINE_COLUMNS)
-
-
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict JSON ingest of the raw invoice topic; rejected payloads go to a quarantine with their reason."""
     path = land_invoice_json(spark, read_table(spark, data_dir, "invoice_json"), "json_ingest")
@@ -86,9 +82,11 @@ def json_ingest_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payloads that strict ingest rejects, each with its first reason and raw bytes."""
     path = new_location(spark, "json_quarantine")
-    rejected = ingest_invoice_json(read_table(spark, data_dir, "invoice_json")).filter(F.col("status") == "rejected")
-    rejected.write.partitionBy("status").parquet(path)
-    return _quarantine(spark, path)
+    records = ingest_invoice_json(read_table(spark, data_dir, "invoice_json"))
+    # A filter on a generator's output stays above it; below, it would repeat the whole parse.
+    rows = records.select(F.inline(F.array(F.struct(*QUARANTINE_COLUMNS))))
+    rows.filter(F.col("reason").isNotNull()).write.parquet(path)
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
 def contract_check_raw(spark: SparkSession, data_dir: str) -> DataFrame:
