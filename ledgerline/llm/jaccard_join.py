@@ -34,6 +34,8 @@ SKETCH_WORDS, SKETCH_DIFFERENCE = 12, 88
 OUTLINE_WORDS = 6
 #: Longs that mark how a point differs from its pivot.
 MARK_WORDS = 4
+#: Pairs of a region that are compared together; larger regions are cut into squares that any task can take.
+SQUARE_PAIRS = 250_000
 #: Texts whose shingles are held at once.
 BATCH_ROWS = 500
 
@@ -281,16 +283,30 @@ def _apart(spokes: DataFrame, sketches: DataFrame, measured: DataFrame, found: D
         .drop("a", "group_a", "group_b")
         .checkpoint()
     )
+    first, second = _squares(rows)
     # Every point has met its pivot already, so only points outside the pivot's group can add links.
     once = ~F.col("q.outside") | (F.col("p.point") < F.col("q.point"))
+    together = (F.col("p.b") == F.col("q.b")) & (F.col("p.across") == F.col("q.across")) & (F.col("p.down") == F.col("q.down"))
     return (
-        rows.where("outside").alias("p")
-        .join(rows.alias("q"), (F.col("p.b") == F.col("q.b")) & (F.col("p.group") != F.col("q.group")) & once & _alike("p", "q", short) & _reachable("p", "q"))
+        first.alias("p")
+        .join(second.alias("q"), together & (F.col("p.group") != F.col("q.group")) & once & _alike("p", "q", short) & _reachable("p", "q"))
         .select(F.col("p.point").alias("a"), F.col("q.point").alias("b"))
         .distinct()
     )
 
 
+def _squares(rows: DataFrame, most: int = SQUARE_PAIRS) -> tuple[DataFrame, DataFrame]:
+    """The ``outside`` rows and all rows of each region ``b``, so that every pair of them meets in one square (b, across, down) of about ``most`` pairs."""
+    side = F.ceil(F.sqrt(F.count("*") * F.count_if("outside") / most)).cast("int")
+    large = stored(rows.groupBy("b").agg(side.alias("side")).where("side > 1"), "large_regions")
+    sided = rows.join(large, "b", "left").withColumn("side", F.coalesce("side", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("point"), F.col("side")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("side") - 1))
+    return (
+        sided.where("outside").withColumn("across", own).withColumn("down", every).drop("side"),
+        sided.withColumn("down", own).withColumn("across", every).drop("side"),
+    )
+
+
 def one_per_group(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of every group of near copies, the one with the smallest doc_id, in all columns.
 

@@ -1,9 +1,10 @@
 """Jaccard groups against a comparison of every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
-from ledgerline.llm.jaccard_join import jaccard_components
+from ledgerline.llm.jaccard_join import _squares, jaccard_components
 
 SCHEMA = "doc_id long, text string, n_shingles string"
 
@@ -56,3 +57,14 @@ def test_groups_equal_the_comparison_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_large_region_is_compared_in_squares_that_hold_each_pair_once(spark):
+    rows = spark.createDataFrame([(1, i, i % 4 > 0) for i in range(400)] + [(2, i, i > 0) for i in range(5)], "b long, point long, outside boolean")
+    first, second = _squares(rows, most=5000)
+    pairs = first.alias("p").join(second.alias("q"), ["b", "across", "down"]).select("b", "across", "down", "p.point", "q.point").collect()
+    assert sorted((b, p, q) for b, _, _, p, q in pairs) == sorted(
+        [(1, p, q) for p in range(400) if p % 4 for q in range(400)] + [(2, p, q) for p in range(1, 5) for q in range(5)]
+    )
+    squares = Counter(pair[:3] for pair in pairs)
+    assert len(squares) == 26 and max(squares.values()) < 10_000
