@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def table_bits(count: int) -> int:
+    """Bits that leave most of a table for ``count`` hashes unset, within bounds that suit a constant."""
+    return min(max(1 << 20, 1 << (16 * count).bit_length()), 1 << 23)
+
+
 class BitTable:
     def __init__(self, hashes: DataFrame, column: str, bits: int = 1 << 20):
         self.bits = bits

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bit_table import BitTable
+from ledgerline.llm.bit_table import BitTable, table_bits
 from ledgerline.llm.storage import stored
 from ledgerline.llm.words import with_value, words_of
 
@@ -76,7 +76,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, names: tuple[
     items = items.select("item_id", F.inline(surrounded(F.col("item"), seeds_of(F.col("item")))))
     items = stored(items.withColumnsRenamed({"at": "item_at", "near": "item_near"}), "benchmark_seeds")
     count = items.count()
-    table = BitTable(items, "seed", min(max(1 << 20, 1 << (16 * count).bit_length()), 1 << 23))
+    table = BitTable(items, "seed", table_bits(count))
     all_seeds = lambda hashes: F.concat(_seeds(hashes), _runs(hashes, short)) if short else _seeds(hashes)
     candidates = lambda hashes: surrounded(hashes, F.filter(all_seeds(hashes), lambda s: table.may_hold(s["seed"])))
 

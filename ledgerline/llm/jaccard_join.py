@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from ledgerline.llm.bit_table import BitTable
+from ledgerline.llm.bit_table import BitTable, table_bits
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import text_shingles
 from ledgerline.llm.minhash import MinHasher, first_places
@@ -321,9 +321,13 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     copies = stored(others.select("id", "text_key").distinct(), "near_copies")
     repeats = stored(placed.groupBy("id", "text_key").count().where("count > 1"), "repeated_documents")
     same = lambda of: documents["doc_id"].eqNullSafe(of["id"]) & (F.xxhash64(documents["text"]) == of["text_key"])
-    kept = documents.join(copies, same(copies), "left_anti")
+    # Most texts are neither copied nor repeated; the table keeps them out of the joins' shuffle.
+    listed = copies.select("id", "text_key").union(repeats.select("id", "text_key")).select(F.xxhash64("id", "text_key").alias("row"))
+    row = F.xxhash64(documents["doc_id"].cast("long"), F.xxhash64(documents["text"]))
+    maybe = BitTable(listed, "row", table_bits(listed.count())).may_hold(row)
+    kept = documents.where(maybe).join(copies, same(copies), "left_anti")
     repeated = kept.join(repeats, same(repeats), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeats, same(repeats), "left_anti").unionByName(repeated)
+    return documents.where(~maybe).unionByName(kept.join(repeats, same(repeats), "left_anti")).unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

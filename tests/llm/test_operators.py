@@ -165,6 +165,23 @@ def test_short_quotes_and_short_items_are_found(spark):
     assert {r.equal_share for r in got if r.item_id > 1} == {1.0}
 
 
+def shuffled_rows(frame):
+    """Rows that each exchange of the collected ``frame`` has written."""
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     copied, item, *unique = (prose(60) for _ in range(6))
     rows = [(1, copied), (None, copied), (None, unique[0]), (2, unique[1]), (2, copied), (3, unique[2]), (3, unique[2]), (None, unique[3]), (None, unique[3])]
@@ -176,6 +193,19 @@ def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == [(0, unique[1]), (4, unique[2])]
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    copied, repeated = prose(60), prose(60)
+    rows = [(i, prose(60)) for i in range(300)] + [(1000, copied), (1001, copied), (1002, repeated), (1002, repeated)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(map(tuple, kept.collect())) == sorted(set(rows) - {(1001, copied)})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < max(shuffled_rows(kept)) < 30
+
+
 def test_repeated_passages_inside_other_text(spark, empty, odd):
     passage, paragraph = prose(55), prose(60).split()
     edited = " ".join(["changed", *paragraph[1:]])
